@@ -9,8 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from area_analytics.plans import analysis, complaints, inspections
-from area_analytics.sources.tables import StudyTables
+from area_analytics.plans import analysis, approx, audit, complaints, ingest, inspections, model, roundtrip
+from area_analytics.sources import sinks
+from area_analytics.sources.tables import COMPLAINT_LINES, INSPECTION_LINES, StudyTables
+from area_analytics.streaming import analysis as stream_analysis
+from area_analytics.streaming import complaints as stream_complaints
+from area_analytics.streaming import inspections as stream_inspections
+from area_analytics.streaming import runner
+from area_analytics.workspace import fresh_folder
 
 
 def _tables(spark: SparkSession, folder: str) -> StudyTables:
@@ -202,3 +208,160 @@ def unknown_zips(spark: SparkSession, folder: str) -> DataFrame:
 def zip_borough_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Inspection boroughs that disagree with the ZIP lookup, per ZIP."""
     return analysis.zip_borough_conflicts(_enriched(spark, folder), _tables(spark, folder).zip_areas)
+
+
+# --- audit, ingestion and merging ----------------------------------------------------
+
+
+def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after each cleaning stage of both exports."""
+    t = _tables(spark, folder)
+    return audit.cleaning_stage_counts(t.complaint_lines, t.inspection_lines)
+
+
+def ingest_complaint_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed complaint table and its quarantine; return the written table.
+
+    Side effect: both are written under a fresh folder in the shared checkpoint folder.
+    """
+    out = fresh_folder(spark, "complaint-exports")
+    ingest.ingest_complaints_job(_tables(spark, folder).complaint_lines, f"{out}/typed", f"{out}/quarantine")
+    return ingest.read_ingested(spark, f"{out}/typed", ingest.COMPLAINT_SCHEMA)
+
+
+def ingest_inspection_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed inspection table and its quarantine; return the written table."""
+    out = fresh_folder(spark, "inspection-exports")
+    ingest.ingest_inspections_job(_tables(spark, folder).inspection_lines, f"{out}/typed", f"{out}/quarantine")
+    return ingest.read_ingested(spark, f"{out}/typed", ingest.INSPECTION_SCHEMA)
+
+
+def upsert_complaints_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every complaint key over all export files."""
+    return ingest.upsert_complaints_by_key(_tables(spark, folder).complaint_lines)
+
+
+def late_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaint lines delivered later than the month after their creation month."""
+    return ingest.late_complaints(ingest.ingest_complaint_exports(_tables(spark, folder).complaint_lines))
+
+
+# --- model ---------------------------------------------------------------------------
+
+
+def zip_model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model input per analysed ZIP: grade label, [complaints, mean score] features."""
+    return model.zip_model_features(_analysis(spark, folder))
+
+
+def zip_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded-hash 70/30 train/test flag per analysed ZIP."""
+    return model.zip_train_test_split(_analysis(spark, folder))
+
+
+def zip_grade_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the grade classifier, save it, and predict the held-out ZIPs.
+
+    Side effect: fits the model and saves it under the shared checkpoint folder.
+    """
+    analysis_table = model.materialise(_analysis(spark, folder))
+    return model.zip_grade_classifier(analysis_table, fresh_folder(spark, "zip-grade-model"))
+
+
+def zip_grade_classifier_no_leak(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier on complaint count and percent critical, which do not hold the label."""
+    analysis_table = model.materialise(_analysis(spark, folder))
+    return model.zip_grade_classifier(
+        analysis_table, fresh_folder(spark, "zip-grade-model-no-leak"), features=model.NO_LEAK_FEATURES
+    )
+
+
+def study_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole study, raw exports to the four-line report, written as one text file.
+
+    The per-ZIP analysis is built once and checkpointed; correlations, training and
+    testing all read that checkpoint.
+    """
+    analysis_table = model.materialise(_analysis(spark, folder))
+    report = model.study_report(spark, analysis_table).checkpoint(eager=True)
+    sinks.write_report(report, fresh_folder(spark, "study-report"))
+    return report
+
+
+# --- approximate profiles --------------------------------------------------------------
+
+
+def approx_complaint_distinct_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct complaint ZIPs."""
+    return approx.approx_complaint_distinct_zips(_tables(spark, folder).complaint_lines)
+
+
+def approx_median_score_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median inspection score per ZIP."""
+    return approx.approx_median_score_by_zip(_enriched(spark, folder))
+
+
+def approx_top_complaint_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ten ZIPs with most complaints, without the tuple shuffle."""
+    return approx.approx_top_complaint_zips(_tables(spark, folder).complaint_lines)
+
+
+# --- written extracts ------------------------------------------------------------------
+
+
+def roundtrip_clean_complaints_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean complaints as a headed CSV folder and read it back trimmed."""
+    path = fresh_folder(spark, "clean-complaints-csv")
+    roundtrip.write_clean_complaints_csv(_clean_complaints(spark, folder), path)
+    return roundtrip.read_clean_complaints_csv(spark, path)
+
+
+def roundtrip_clean_inspections_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write enriched inspections as one sorted CSV file and read it back."""
+    path = fresh_folder(spark, "enriched-inspections-csv")
+    roundtrip.write_enriched_csv(_enriched(spark, folder), path)
+    return roundtrip.read_enriched_csv(spark, path)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _line_table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def stream_complaint_counts_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the complaint-count stream over the complaint line table; return its result."""
+    out = fresh_folder(spark, "stream-complaint-counts")
+    lines = runner.line_stream(spark, _line_table_path(folder, COMPLAINT_LINES))
+    runner.run(runner.start_complete(stream_complaints.complaint_counts_by_zip(lines), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_monthly_complaint_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the monthly complaint-count stream; return its result table."""
+    out = fresh_folder(spark, "stream-monthly-counts")
+    lines = runner.line_stream(spark, _line_table_path(folder, COMPLAINT_LINES))
+    runner.run(runner.start_complete(stream_complaints.monthly_complaint_counts(lines), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_clean_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the inspection cleaning stream (rows and quarantine); return the rows written."""
+    out = fresh_folder(spark, "stream-clean-inspections")
+    lines = runner.line_stream(spark, _line_table_path(folder, INSPECTION_LINES))
+    runner.run(
+        runner.start_append(stream_inspections.enriched_rows(lines), f"{out}/rows", f"{out}/checkpoint-rows"),
+        runner.start_append(stream_inspections.rejected_lines(lines), f"{out}/quarantine", f"{out}/checkpoint-quarantine"),
+    )
+    return spark.read.parquet(f"{out}/rows").select(*inspections.ENRICHED_COLUMNS)
+
+
+def stream_zip_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ZIP analysis stream over both line tables; return its result table."""
+    out = fresh_folder(spark, "stream-zip-analysis")
+    c = runner.line_stream(spark, _line_table_path(folder, COMPLAINT_LINES))
+    i = runner.line_stream(spark, _line_table_path(folder, INSPECTION_LINES))
+    result = stream_analysis.zip_analysis_from_totals(stream_analysis.zip_analysis_totals(c, i))
+    runner.run(runner.start_complete(result, f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table")
