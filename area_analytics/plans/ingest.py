@@ -153,43 +153,45 @@ def inspection_quarantine(lines: DataFrame) -> DataFrame:
     return parse_inspection_exports(lines).filter(~F.col("ok")).select("line_id", "file_name", "value")
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    """One current row per complaint key: the latest ingest, then file name, then line.
-
-    A max over a struct ordered by (ingested_at, file_name, line_no) is an ordinary
-    aggregate with a map-side partial step, so a key repeated on many lines is reduced
-    before the shuffle, and the result is independent of merge order and idempotent.
+# Columns of the keyed complaint table: the ordering fields and the reported fields.
+KEYED_COLUMNS = [
+    "unique_key",
+    "ingested_at",
+    "file_name",
+    "line_no",
+    "created_at",
+    "closed_at",
+    "status",
+    "incident_zip",
+    "borough",
+    "line_id",
+]
+CURRENT_COLUMNS = ["unique_key", "created_at", "closed_at", "status", "incident_zip", "borough", "file_name", "line_id"]
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per complaint key, the keyed-table row of the latest line.
+
+    Latest means greatest (ingested_at, file_name, line_no). A max over a struct led by
+    those fields is an ordinary aggregate with a map-side partial step, so a key
+    repeated on many lines is reduced before the shuffle, and the result does not
+    depend on the order rows are merged in; merging the same rows twice changes nothing.
     """
-    latest = F.max(
-        F.struct(
-            "ingested_at",
-            "file_name",
-            "line_no",
-            "created_at",
-            "closed_at",
-            "status",
-            "incident_zip",
-            "borough",
-            "line_id",
-        )
-    ).alias("latest")
+    rest = [c for c in KEYED_COLUMNS if c not in ("unique_key", "ingested_at", "file_name", "line_no")]
+    latest = F.max(F.struct("ingested_at", "file_name", "line_no", *rest)).alias("latest")
     return (
         rows.filter(F.col("unique_key").isNotNull())
         .groupBy("unique_key")
         .agg(latest)
-        .select(
-            "unique_key",
-            "latest.created_at",
-            "latest.closed_at",
-            "latest.status",
-            "latest.incident_zip",
-            "latest.borough",
-            "latest.file_name",
-            "latest.line_id",
-        )
+        .select("unique_key", *[F.col(f"latest.{c}").alias(c) for c in KEYED_COLUMNS if c != "unique_key"])
     )
 
 
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """One current row per complaint key, in the reported columns."""
+    return latest_rows(rows).select(*CURRENT_COLUMNS)
+
+
 def upsert_complaints_by_key(lines: DataFrame) -> DataFrame:
     """Current version of every complaint key over all exports."""
     return latest_per_key(parse_complaint_exports(lines).filter("ok"))

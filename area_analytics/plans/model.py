@@ -8,7 +8,7 @@ critical violations instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.operators import ml
@@ -55,13 +55,14 @@ def zip_grade_classifier(analysis: DataFrame, model_path: str | None = None, fea
     return classify(model, test)
 
 
-def study_report(spark: SparkSession, analysis: DataFrame) -> DataFrame:
+def study_report(analysis: DataFrame, fitted=None) -> DataFrame:
     """The four-line result: accuracy of the classifier, then three Pearson coefficients.
 
     ``analysis`` should already be materialised (see :func:`materialise`), since the
-    report reads it three times: correlations, training and testing.
+    report reads it three times: correlations, training and testing. ``fitted`` is a
+    ``(model, test rows)`` pair from :func:`fit_zip_classifier`, fitted here if absent.
     """
-    predictions = classify(*fit_zip_classifier(analysis))
+    predictions = classify(*(fitted or fit_zip_classifier(analysis)))
     acc = ml.accuracy(predictions).select(F.lit(1).alias("position"), F.lit(REPORT_METRICS[0]).alias("metric"), F.col("accuracy").alias("value"))
     positions = F.create_map(*[x for i, m in enumerate(REPORT_METRICS[1:], start=2) for x in (F.lit(m.removeprefix("pearson_")), F.lit(i))])
     corr = zip_correlations(analysis).select(

@@ -283,7 +283,7 @@ def study_report(spark: SparkSession, folder: str) -> DataFrame:
     testing all read that checkpoint.
     """
     analysis_table = model.materialise(_analysis(spark, folder))
-    report = model.study_report(spark, analysis_table).checkpoint(eager=True)
+    report = model.study_report(analysis_table).checkpoint(eager=True)
     sinks.write_report(report, fresh_folder(spark, "study-report"))
     return report
 
