@@ -60,6 +60,26 @@ def split_fields(value, sep: str = ",") -> Column:
     )
 
 
+def split_once(df: DataFrame, value: str, positions: Mapping[str, int], keep=(), sep: str = ",") -> DataFrame:
+    """``keep`` columns, the token count ``tokens`` and the named tokens, splitting each line once.
+
+    The fields come out of a one-row ``inline`` generator. Catalyst does not push filters
+    below a generator, so checks on the fields read the split once instead of receiving a
+    private copy of the split expression each; that also keeps the generated code of the
+    filter small enough for the JVM to compile. Missing positions give null.
+    """
+    line = F.col(value)
+    stripped = _stripped(line, sep)
+    split = df.select(*keep, line.alias("_line"), F.split(stripped, _regex_literal(sep), -1).alias("_tokens"))
+    t = F.col("_tokens")
+    # An all-separator line strips to '' and would split into one empty token; it has none.
+    none = (F.col("_line") != "") & (F.size(t) == 1) & (F.get(t, 0) == "")
+    count = F.when(none, F.lit(0)).otherwise(F.size(t)).cast("int")
+    picked = [(F.get(t, p) if p >= 0 else F.try_element_at(t, F.lit(p))).alias(name) for name, p in positions.items()]
+    row = F.struct(*[F.col(k) for k in keep], count.alias("tokens"), *picked)
+    return split.select(F.inline(F.array(row)))
+
+
 def pick_fields(value, positions: Mapping[str, int], sep: str = ",") -> list[Column]:
     """Named tokens, front (``k >= 0``) or back (``k < 0``) positions."""
     return [token(value, pos, sep).alias(name) for name, pos in positions.items()]

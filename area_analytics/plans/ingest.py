@@ -68,8 +68,12 @@ def without_trailing_cr(value: Column) -> Column:
 
 
 def _parsed(lines: DataFrame, n_fields: int, keep: list[str]) -> DataFrame:
+    # Parsed rows come out of a one-row generator so that the header and shape filters
+    # below read the parse result instead of each re-parsing the line (Catalyst would
+    # otherwise copy the parse expression into every pushed-down predicate).
     text = without_trailing_cr(F.col("value"))
-    return lines.select(*keep, "value", text.alias("text"), parse_csv_fields(text, n_fields).alias("p"))
+    row = F.struct(*[F.col(k) for k in keep], F.col("value"), text.alias("text"), parse_csv_fields(text, n_fields).alias("p"))
+    return lines.select(F.inline(F.array(row)))
 
 
 def _field(i: int) -> Column:

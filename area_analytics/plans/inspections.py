@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from area_analytics.functions import typing as ty
 from area_analytics.functions.recode import flag_above, in_domain, only_digits, recode, substring_of
-from area_analytics.functions.tokens import pick_fields, token_count
+from area_analytics.functions.tokens import split_once
 
 # Token positions of the kept fields; negative positions count from the end of the line.
 INSPECTION_FIELDS = {
@@ -61,8 +61,8 @@ def checks() -> list[tuple[str, Column]]:
 
 
 def inspection_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The eight text fields of every line wide enough to hold them (plus ``keep`` columns)."""
-    return lines.filter(token_count("value") >= MIN_WIDTH).select(*keep, *pick_fields("value", INSPECTION_FIELDS))
+    """``keep`` columns, ``tokens`` and the eight text fields of every line (split once)."""
+    return split_once(lines, "value", INSPECTION_FIELDS, keep)
 
 
 def all_checks_pass() -> Column:
@@ -74,7 +74,8 @@ def all_checks_pass() -> Column:
 
 def valid_inspection_lines(lines: DataFrame) -> DataFrame:
     """Pass-1 fields of every line that passes all checks, one row per line."""
-    return inspection_fields(lines).filter(all_checks_pass())
+    wide = F.col("tokens") >= MIN_WIDTH
+    return inspection_fields(lines).filter(wide & all_checks_pass()).select(*CLEAN_COLUMNS)
 
 
 def clean_inspections(lines: DataFrame) -> DataFrame:
@@ -115,9 +116,7 @@ def typed_scores(enriched: DataFrame) -> DataFrame:
 
 def inspection_rejects(lines: DataFrame, with_value: bool = False) -> DataFrame:
     """Every line failing pass 1, with the first failed check (short, borough, ..., grade)."""
-    fields = lines.select(
-        "line_id", "value", token_count("value").alias("tokens"), *pick_fields("value", INSPECTION_FIELDS)
-    )
+    fields = inspection_fields(lines, keep=("line_id", "value"))
     reason = F.when(F.col("tokens") < MIN_WIDTH, F.lit("short"))
     for name, check in checks():
         reason = reason.when(~check, F.lit(name))
