@@ -1,14 +1,19 @@
 """Keyed complaint table merged export file by export file, resumable.
 
-Each micro batch takes the next export file(s) from the landing folder, parses them,
-and merges them into the keyed table: the new version holds, per complaint key, the
-latest line over the previous version and the batch (by ingest time, then file name,
-then line number). That rule is a maximum, so merging is order-independent and merging
-a file twice changes nothing.
-
-Versions are written as ``v<batch id>`` folders. The stream's checkpoint records which
-files each batch consumed; after a stop, the restart replays at most the unfinished
-batch, which rewrites its own version folder, so no file is lost or applied twice.
+Each micro batch takes the next export file(s) from the landing folder and parses them.
+The current version of a complaint key is its latest line (by ingest time, then file
+name, then line number). That rule is a maximum, so merging is order-independent and
+merging a file twice changes nothing, which keeps the table log-structured and cheap:
+
+* every batch writes only its own rows reduced to one per key, as ``delta/b<batch>``;
+* every ``compact_every`` batches, the last base and the deltas after it are reduced
+  again into a new base ``base/b<batch>``;
+* a reader takes the newest base and the deltas after it and reduces them per key.
+
+A batch therefore costs work in proportion to its own size, and only compaction reads
+the whole table. The stream's checkpoint records which files each batch consumed;
+after a stop, the restart replays at most the unfinished batch, which rewrites its own
+folders, so no file is lost or applied twice. Older folders are left in place.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from area_analytics.plans.ingest import CURRENT_COLUMNS, KEYED_COLUMNS, latest_rows, parse_complaint_exports
 
-VERSION_PREFIX = "v"
+DELTA, BASE = "delta", "base"
+COMPACT_EVERY = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,51 +35,62 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Batch ids of the complete version folders under ``table_root``, ascending."""
-    root, fs = _fs(spark, table_root)
+def committed(spark: SparkSession, table_root: str, kind: str) -> list[int]:
+    """Batch ids of the complete ``kind`` folders (delta or base), ascending."""
+    root, fs = _fs(spark, f"{table_root.rstrip('/')}/{kind}")
     if not fs.exists(root):
         return []
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
+        if status.isDirectory() and name.startswith("b") and name[1:].isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 ids.append(int(name[1:]))
     return sorted(ids)
 
 
-def version_path(table_root: str, batch_id: int) -> str:
-    return f"{table_root.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}"
+def folder(table_root: str, kind: str, batch_id: int) -> str:
+    return f"{table_root.rstrip('/')}/{kind}/b{batch_id:012d}"
 
 
-def read_keyed_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest complete version of the keyed table, or None before the first merge."""
-    versions = committed_versions(spark, table_root)
-    return spark.read.parquet(version_path(table_root, versions[-1])) if versions else None
+def _reduced(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame | None:
+    """Newest base and the deltas after it (up to batch ``upto``), reduced per key."""
+    bases = [b for b in committed(spark, table_root, BASE) if upto is None or b <= upto]
+    start = bases[-1] if bases else -1
+    deltas = [d for d in committed(spark, table_root, DELTA) if d > start and (upto is None or d <= upto)]
+    paths = ([folder(table_root, BASE, start)] if bases else []) + [folder(table_root, DELTA, d) for d in deltas]
+    if not paths:
+        return None
+    return latest_rows(spark.read.parquet(*paths).select(*KEYED_COLUMNS))
 
 
-def merge_batch(table_root: str) -> Callable[[DataFrame, int], None]:
+def merge_batch(table_root: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """foreachBatch function merging a batch of export lines into the keyed table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_complaint_exports(batch).filter("ok").select(*KEYED_COLUMNS)
-        previous = [v for v in committed_versions(spark, table_root) if v < batch_id]
-        if previous:
-            parsed = parsed.unionByName(spark.read.parquet(version_path(table_root, previous[-1])))
-        latest_rows(parsed).write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        rows = parse_complaint_exports(batch).filter("ok").select(*KEYED_COLUMNS)
+        latest_rows(rows).write.mode("overwrite").parquet(folder(table_root, DELTA, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            compacted = _reduced(batch.sparkSession, table_root, upto=batch_id)
+            compacted.write.mode("overwrite").parquet(folder(table_root, BASE, batch_id))
 
     return merge
 
 
-def start_merge(lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_merge(
+    lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Start merging a stream of export lines into the keyed table at ``table_root``."""
-    writer = lines.writeStream.foreachBatch(merge_batch(table_root)).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(merge_batch(table_root, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_keyed_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The keyed table with its ordering fields, or None before the first merge."""
+    return _reduced(spark, table_root)
+
+
 def current_complaints(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The keyed table as reported: one current row per complaint key."""
     table = read_keyed_table(spark, table_root)

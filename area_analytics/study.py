@@ -15,7 +15,7 @@ from area_analytics.sources.tables import COMPLAINT_LINES, INSPECTION_LINES, Stu
 from area_analytics.streaming import analysis as stream_analysis
 from area_analytics.streaming import complaints as stream_complaints
 from area_analytics.streaming import inspections as stream_inspections
-from area_analytics.streaming import runner
+from area_analytics.streaming import runner, upsert
 from area_analytics.workspace import fresh_folder
 
 
@@ -237,8 +237,15 @@ def ingest_inspection_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_complaints_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every complaint key over all export files."""
-    return ingest.upsert_complaints_by_key(_tables(spark, folder).complaint_lines)
+    """The current version of every complaint key, built by the resumable keyed merge.
+
+    Side effect: the keyed table and the merge checkpoint are written under a fresh
+    folder in the shared checkpoint folder.
+    """
+    out = fresh_folder(spark, "keyed-complaints")
+    lines = runner.line_stream(spark, _line_table_path(folder, COMPLAINT_LINES))
+    runner.run(upsert.start_merge(lines, f"{out}/table", f"{out}/checkpoint"))
+    return upsert.current_complaints(spark, f"{out}/table")
 
 
 def late_complaints(spark: SparkSession, folder: str) -> DataFrame:

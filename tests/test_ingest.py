@@ -156,3 +156,24 @@ def test_late_complaints(spark):
     lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string, ingested_at timestamp")
     late = {r.line_id: r.months_late for r in ingest.late_complaints(ingest.ingest_complaint_exports(lines)).collect()}
     assert late == {2: 1, 3: 4}
+
+
+def test_upsert_matches_brute_force(spark, data_root, tmp_path_factory):
+    from area_analytics import study
+    from tests.odd_rows import write_tables
+
+    made = write_tables(spark, str(tmp_path_factory.mktemp("upsert-odd")))
+    for folder in (made, os.path.join(data_root, "sf0.001")):
+        lines = StudyTables(spark, folder).complaint_lines.collect()
+        typed, _ = expected_complaints(lines)
+        line_no = {r.line_id: r.line_no for r in lines}
+        best = {}
+        for row in typed:
+            line_id, file_name, ingested_at, key = row[0], row[1], row[2], row[3]
+            if key is None:
+                continue
+            rank = (ingested_at, file_name, line_no[line_id])
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, (key, row[4], row[5], row[9], row[8], row[10], file_name, line_id))
+        got = study.upsert_complaints_by_key(spark, folder).collect()
+        assert rows_of(got) == rows_of([v for _, v in best.values()])

@@ -130,16 +130,18 @@ def _upsert_rows():
     ]
 
 
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
 @pytest.mark.parametrize("order", [["export_a.csv", "export_b.csv", "export_c.csv"], ["export_c.csv", "export_a.csv", "export_b.csv"]])
-def test_keyed_merge_is_order_independent_and_resumable(spark, scratch, order):
+def test_keyed_merge_is_order_independent_and_resumable(spark, scratch, order, compact_every):
     rows = _upsert_rows()
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     for i, name in enumerate(order):
         # Files land one after another; the merge stops after each and resumes.
         _land(spark, rows, landing, [name])
         lines = runner.line_stream(spark, f"{landing}/*", files_per_batch=1)
-        runner.run(upsert.start_merge(lines, table, ckpt))
-        assert len(upsert.committed_versions(spark, table)) == i + 1
+        runner.run(upsert.start_merge(lines, table, ckpt, compact_every=compact_every))
+        assert upsert.committed(spark, table, upsert.DELTA) == list(range(i + 1))
+        assert len(upsert.committed(spark, table, upsert.BASE)) == (i + 1) // compact_every
     merged = upsert.current_complaints(spark, table)
     expected = ingest.upsert_complaints_by_key(spark.createDataFrame(rows, LINE_COLUMNS))
     assert rows_of(merged.collect()) == rows_of(expected.collect())
