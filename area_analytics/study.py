@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from area_analytics.plans import analysis, approx, audit, complaints, ingest, inspections, model, roundtrip
+from area_analytics.plans import analysis, approx, audit, complaints, followups, ingest, inspections, model, roundtrip
 from area_analytics.sources import sinks
 from area_analytics.sources.tables import COMPLAINT_LINES, INSPECTION_LINES, StudyTables
 from area_analytics.streaming import analysis as stream_analysis
@@ -372,3 +372,17 @@ def stream_zip_analysis(spark: SparkSession, folder: str) -> DataFrame:
     result = stream_analysis.zip_analysis_from_totals(stream_analysis.zip_analysis_totals(c, i))
     runner.run(runner.start_complete(result, f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table")
+
+
+# --- follow-up analyses ------------------------------------------------------------------
+
+
+def complaint_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ZIP, how many current complaints closed and how many days closing took."""
+    current = ingest.upsert_complaints_by_key(_tables(spark, folder).complaint_lines)
+    return followups.complaint_resolution_days(current)
+
+
+def restaurant_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant and inspection, the score and its change from the previous one."""
+    return followups.restaurant_score_trend(ingest.ingest_inspection_exports(_tables(spark, folder).inspection_lines))

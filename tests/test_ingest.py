@@ -4,6 +4,7 @@ idempotent rewrite of an export file."""
 from __future__ import annotations
 
 import csv
+from decimal import ROUND_HALF_UP, Decimal
 import datetime as dt
 import os
 
@@ -177,3 +178,46 @@ def test_upsert_matches_brute_force(spark, data_root, tmp_path_factory):
                 best[key] = (rank, (key, row[4], row[5], row[9], row[8], row[10], file_name, line_id))
         got = study.upsert_complaints_by_key(spark, folder).collect()
         assert rows_of(got) == rows_of([v for _, v in best.values()])
+
+
+def test_resolution_days_match_brute_force(spark, data_root):
+    from area_analytics import study
+
+    folder = os.path.join(data_root, "sf0.001")
+    current = ingest.upsert_complaints_by_key(StudyTables(spark, folder).complaint_lines).collect()
+    groups = {}
+    for r in current:
+        if r.created_at is None or r.closed_at is None or r.closed_at < r.created_at:
+            continue
+        z = r.incident_zip.strip() if r.incident_zip else None
+        z = int(z) if z and z.isdigit() and int(z) < 2**31 else None
+        groups.setdefault(z, []).append((r.closed_at - r.created_at).total_seconds())
+    got = {r.zip: r for r in study.complaint_resolution_days(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for z, secs in groups.items():
+        assert got[z].closed == len(secs)
+        exact = Decimal(int(sum(secs))) / Decimal(len(secs) * 86400)
+        assert got[z].mean_days == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert got[z].median_days * 86400 in secs
+
+
+def test_score_trend_matches_brute_force(spark, data_root):
+    from area_analytics import study
+
+    folder = os.path.join(data_root, "sf0.001")
+    typed = ingest.ingest_inspection_exports(StudyTables(spark, folder).inspection_lines).collect()
+    best = {}
+    for r in typed:
+        if r.restaurant_id is None or r.inspection_date is None or r.score is None:
+            continue
+        if r.inspection_date == dt.date(1900, 1, 1):
+            continue
+        k = (r.restaurant_id, r.inspection_date)
+        best[k] = max(best.get(k, r.score), r.score)
+    want = []
+    prev = {}
+    for (rid, day), score in sorted(best.items()):
+        p = prev.get(rid)
+        want.append((rid, day, score, p, None if p is None else score - p))
+        prev[rid] = score
+    assert rows_of(study.restaurant_score_trend(spark, folder).collect()) == rows_of(want)
