@@ -19,6 +19,7 @@ from area_analytics.functions.tokens import (
     keep_width,
     pick_fields,
     split_fields,
+    strip_edges,
     token_count,
     trim_fields,
 )
@@ -179,6 +180,21 @@ def trim_fields_block(spark: SparkSession, folder: str) -> DataFrame:
     return _complaint_lines(spark, folder).select("line_id", trim_fields(split_fields("value")).alias("tokens"))
 
 
+def strip_edges_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean complaints' last hand-off field with its first character and last three dropped.
+
+    The hand-off file of clean complaints ends each line with one quoted field holding
+    the longitude, a tab and the copy count, ``"<longitude><TAB><copies>"``; stripping
+    one character in front and three behind recovers the longitude when the count has
+    one digit, which is how the original analysis read it.
+    """
+    clean = study.clean_complaints(spark, folder)
+    last = F.concat(F.lit('"'), F.col("longitude"), F.lit("\t"), F.col("copies").cast("string"), F.lit('"'))
+    return clean.select(
+        "created", "zip", "borough", "latitude", last.alias("last_field"), strip_edges(last, 1, 3).alias("stripped")
+    )
+
+
 def join_fields_block(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows as comma-joined lines, blank positions kept."""
     return sinks.delimited_lines(study.enrich_inspections(spark, folder))

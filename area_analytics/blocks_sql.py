@@ -91,3 +91,7 @@ SELECT {TYPED_INSPECTION_ZIP} AS zip, TRY_CAST(NULLIF(score, '') AS INTEGER) AS
 SINK_DELIMITED_SQL = JOIN_FIELDS_SQL
 
 SINK_KEY_COUNT_SQL = f"{WITH_ENRICHED}\nSELECT borough || chr(9) || CAST(count(*) AS VARCHAR) AS value FROM enrich_inspections GROUP BY borough"
+
+STRIP_EDGES_SQL = f"""{_CLEAN}
+SELECT created, zip, borough, latitude, last_field, substr(last_field, 2, greatest(length(last_field) - 4, 0)) AS stripped
+FROM (SELECT *, '"' || longitude || chr(9) || CAST(copies AS VARCHAR) || '"' AS last_field FROM clean_complaints)"""

@@ -30,6 +30,7 @@ CASES = {
     "top_frequent_key": (blocks.top_frequent_key, blocks_sql.TOP_FREQUENT_KEY_SQL),
     "split_fields": (blocks.split_fields_block, blocks_sql.SPLIT_FIELDS_SQL),
     "join_fields": (blocks.join_fields_block, blocks_sql.JOIN_FIELDS_SQL),
+    "strip_edges": (blocks.strip_edges_block, blocks_sql.STRIP_EDGES_SQL),
     "array_to_columns": (blocks.array_to_columns_block, blocks_sql.ARRAY_TO_COLUMNS_SQL),
     "cast_int": (blocks.cast_int, blocks_sql.CAST_INT_SQL),
     "sink_delimited": (blocks.sink_delimited, blocks_sql.SINK_DELIMITED_SQL),
