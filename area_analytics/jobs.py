@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from area_analytics.operators import profiling
 from area_analytics.plans import analysis, complaints, ingest, inspections, model, roundtrip
 from area_analytics.sources import sinks
 from area_analytics.sources.tables import COMPLAINT_LINES, StudyTables
@@ -59,7 +60,7 @@ def inspection_profiles_job(spark: SparkSession, source: str, out: str) -> None:
     """
     enriched = inspections.enrich_inspections(StudyTables(spark, source).inspection_lines)
     cols = ["borough", "critical", "grade"]
-    profiles = inspections.profile_counts(enriched, cols).checkpoint(eager=True)
+    profiles = profiling.profile_counts(enriched, cols).checkpoint(eager=True)
     for col in cols:
         sinks.write_counts(profiles.filter(F.col("profile") == col).select(col, "n"), [col], "n", f"{out}/{col}")
     total = profiles.filter(F.col("profile") == "").select(F.lit(inspections.LINE_COUNT_LABEL).alias("label"), "n")

@@ -139,11 +139,6 @@ def count_complaint_records(lines: DataFrame, label: str = RECORD_COUNT_LABEL) -
     )
 
 
-def line_widths(lines: DataFrame) -> DataFrame:
-    """Histogram of quote-blind token counts over every line, headers and blanks included."""
-    return lines.groupBy(token_count("value").alias("tokens")).agg(F.count(F.lit(1)).alias("lines"))
-
-
 def complaint_rejects(lines: DataFrame, with_value: bool = False) -> DataFrame:
     """Every line the cleaning drops: ``line_id``, reason (empty, header, width), tokens.
 

@@ -124,29 +124,6 @@ def inspection_rejects(lines: DataFrame, with_value: bool = False) -> DataFrame:
     return fields.select("line_id", "value", reason.alias("reason")).filter(F.col("reason").isNotNull()).select(*cols)
 
 
-def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
-    """Rows per distinct value of ``col`` (exact text; empty string and null are groups)."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-
-
-def profile_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Value counts of several columns and the row count in one aggregation pass.
-
-    Rows: ``profile`` (the column name, or ``""`` for the overall count), the columns
-    (the profiled one set, the others null) and ``n``.
-    """
-    sets = df.groupingSets([[c] for c in cols] + [[]], *cols).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
-    )
-    width = len(cols)
-    names = F.create_map(
-        *[x for i, c in enumerate(cols) for x in (F.lit((1 << width) - 1 - (1 << (width - 1 - i))), F.lit(c))],
-        F.lit((1 << width) - 1),
-        F.lit(""),
-    )
-    return sets.select(names[F.col("gid")].alias("profile"), *cols, "n")
-
-
 def inspection_line_count(enriched: DataFrame, label: str = LINE_COUNT_LABEL) -> DataFrame:
     """Rows of the enriched output under the label the original profile printed."""
     return enriched.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("label"), "n")

@@ -84,7 +84,11 @@ def count_lines(df: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
 
 
 def write_counts(df: DataFrame, keys: Sequence[str], count: str, path: str, mode: str = "errorifexists") -> None:
-    """Write ``key<TAB>count`` lines, in key order, as one file."""
+    """Write ``key<TAB>count`` lines, in key order, as one file.
+
+    Meant for profiles, which have one line per distinct value: the lines are sorted in
+    parallel and only the final, small result passes through a single writer.
+    """
     write_lines(count_lines(df, keys, count), path, single_file=True, sort_by=["value"], mode=mode)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from area_analytics.plans import analysis, approx, audit, complaints, followups, ingest, inspections, model, roundtrip
+from area_analytics.operators import profiling
 from area_analytics.sources import sinks
 from area_analytics.sources.tables import COMPLAINT_LINES, INSPECTION_LINES, StudyTables
 from area_analytics.streaming import analysis as stream_analysis
@@ -85,7 +86,7 @@ def count_complaint_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def complaint_line_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Token-count histogram of the raw complaint lines."""
-    return complaints.line_widths(_tables(spark, folder).complaint_lines)
+    return profiling.line_widths(_tables(spark, folder).complaint_lines)
 
 
 def complaint_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,17 +114,17 @@ def enrich_inspections(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspection_borough_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched inspection rows per borough text."""
-    return inspections.value_counts(_enriched(spark, folder), "borough")
+    return profiling.value_counts(_enriched(spark, folder), "borough")
 
 
 def inspection_critical_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched inspection rows per critical flag."""
-    return inspections.value_counts(_enriched(spark, folder), "critical")
+    return profiling.value_counts(_enriched(spark, folder), "critical")
 
 
 def inspection_grade_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched inspection rows per normalised grade."""
-    return inspections.value_counts(_enriched(spark, folder), "grade")
+    return profiling.value_counts(_enriched(spark, folder), "grade")
 
 
 def inspection_line_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,7 @@ def inspection_distinct_zips(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspection_line_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Token-count histogram of the raw inspection lines."""
-    return complaints.line_widths(_tables(spark, folder).inspection_lines)
+    return profiling.line_widths(_tables(spark, folder).inspection_lines)
 
 
 def inspection_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from area_analytics import jobs
+from area_analytics.operators import profiling
 from area_analytics.plans import complaints, inspections, roundtrip
 from area_analytics.sources.tables import StudyTables
 from tests.odd_rows import write_tables
@@ -62,7 +63,7 @@ def test_inspection_profiles_are_tab_lines(spark, source, scratch):
     jobs.inspection_profiles_job(spark, source, out)
     enriched = inspections.enrich_inspections(StudyTables(spark, source).inspection_lines)
     for col in ("borough", "critical", "grade"):
-        want = sorted(f"{r[col]}\t{r['n']}" for r in inspections.value_counts(enriched, col).collect())
+        want = sorted(f"{r[col]}\t{r['n']}" for r in profiling.value_counts(enriched, col).collect())
         assert _text(f"{out}/{col}") == want
     assert _text(f"{out}/line_count") == [f"Total Unique Zipcodes:\t{enriched.count()}"]
 
