@@ -74,10 +74,13 @@ def inspection_rejects_job(spark: SparkSession, source: str, out: str) -> None:
 
 
 def ingest_exports_job(spark: SparkSession, source: str, out: str) -> None:
-    """Typed tables and quarantines of both exports, partitioned by export file."""
+    """Typed tables and quarantines of both exports, by outcome and export file.
+
+    Running it again into the same folder replaces the partitions of the files it sees.
+    """
     t = StudyTables(spark, source)
-    ingest.ingest_complaints_job(t.complaint_lines, f"{out}/complaints", f"{out}/complaints_quarantine")
-    ingest.ingest_inspections_job(t.inspection_lines, f"{out}/inspections", f"{out}/inspections_quarantine")
+    ingest.ingest_complaints_job(t.complaint_lines, f"{out}/complaints")
+    ingest.ingest_inspections_job(t.inspection_lines, f"{out}/inspections")
 
 
 def merge_complaints_job(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> None:
@@ -129,7 +132,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a job of the area analytics study.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source", help="folder holding complaint_lines, inspection_lines, zip_areas")
-    parser.add_argument("out", help="output folder (must not exist, except to resume merge-complaints)")
+    parser.add_argument("out", help="output folder (new, except to resume merge-complaints or re-ingest)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"area-analytics {args.job}").getOrCreate()
     JOBS[args.job](spark, args.source, args.out)

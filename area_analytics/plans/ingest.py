@@ -5,8 +5,9 @@ may hold commas; a doubled quote is one quote) with a declared schema, in the JV
 parser via ``from_csv``. A line of exactly the export's field count becomes one typed row;
 every other line goes to quarantine with its id and raw text.
 
-The ``*_job`` functions write the typed table partitioned by export file with dynamic
-partition overwrite, so re-ingesting a file replaces its partition and adds nothing.
+The ``*_job`` functions write the typed rows and the quarantine in one pass, partitioned
+by outcome and export file with dynamic partition overwrite, so re-ingesting a file
+replaces its partitions and adds nothing.
 """
 
 from __future__ import annotations
@@ -217,34 +218,57 @@ def late_complaints(typed: DataFrame) -> DataFrame:
 
 # --- jobs -------------------------------------------------------------------------------
 
+TYPED, QUARANTINED = "typed", "quarantined"
 
-def _write_by_file(df: DataFrame, path: str) -> None:
+
+def _write_both(parsed: DataFrame, columns: list[str], root: str) -> None:
+    """One pass over the parsed lines writes the typed rows and the quarantine.
+
+    Rows land under ``outcome=typed`` or ``outcome=quarantined``, then one folder per
+    export file. Dynamic partition overwrite replaces exactly the partitions a run
+    writes, so re-ingesting a file replaces its rows instead of adding them.
+    """
+    outcome = F.when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINED))
+    rows = parsed.select(
+        *[c for c in columns if c != "file_name"],
+        F.when(~F.col("ok"), F.col("value")).alias("value"),
+        outcome.alias("outcome"),
+        "file_name",
+    )
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
+        .partitionBy("outcome", "file_name")
+        .parquet(root)
     )
 
 
-def ingest_complaints_job(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write typed complaints and quarantined lines, one partition per export file.
+def typed_path(root: str) -> str:
+    return f"{root.rstrip('/')}/outcome={TYPED}"
 
-    Re-running with the same files overwrites their partitions, so it adds nothing.
-    """
-    _write_by_file(ingest_complaint_exports(lines), table_path)
-    _write_by_file(complaint_quarantine(lines), quarantine_path)
 
+def quarantine_path(root: str) -> str:
+    return f"{root.rstrip('/')}/outcome={QUARANTINED}"
 
-def ingest_inspections_job(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write typed inspections and quarantined lines, one partition per export file."""
-    typed = parse_inspection_exports(lines).filter("ok").select("file_name", *INSPECTION_SCHEMA.fieldNames())
-    _write_by_file(typed, table_path)
-    _write_by_file(inspection_quarantine(lines), quarantine_path)
 
+def ingest_complaints_job(lines: DataFrame, root: str) -> None:
+    """Write typed complaints and quarantined lines under ``root`` in one pass."""
+    _write_both(parse_complaint_exports(lines), COMPLAINT_SCHEMA.fieldNames(), root)
 
-def read_ingested(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by an ingest job with its declared schema, columns in order."""
+
+def ingest_inspections_job(lines: DataFrame, root: str) -> None:
+    """Write typed inspections and quarantined lines under ``root`` in one pass."""
+    _write_both(parse_inspection_exports(lines), INSPECTION_SCHEMA.fieldNames(), root)
+
+
+def read_ingested(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The typed table written by an ingest job, with its declared schema, columns in order."""
     extra = [] if "file_name" in schema.fieldNames() else [T.StructField("file_name", T.StringType())]
     full = T.StructType(list(schema.fields) + extra)
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(full).parquet(typed_path(root)).select(*schema.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines written by an ingest job: ``line_id, file_name, value``."""
+    schema = "line_id bigint, value string, file_name string"
+    return spark.read.schema(schema).parquet(quarantine_path(root)).select("line_id", "file_name", "value")

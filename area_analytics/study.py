@@ -226,15 +226,15 @@ def ingest_complaint_exports(spark: SparkSession, folder: str) -> DataFrame:
     Side effect: both are written under a fresh folder in the shared checkpoint folder.
     """
     out = fresh_folder(spark, "complaint-exports")
-    ingest.ingest_complaints_job(_tables(spark, folder).complaint_lines, f"{out}/typed", f"{out}/quarantine")
-    return ingest.read_ingested(spark, f"{out}/typed", ingest.COMPLAINT_SCHEMA)
+    ingest.ingest_complaints_job(_tables(spark, folder).complaint_lines, out)
+    return ingest.read_ingested(spark, out, ingest.COMPLAINT_SCHEMA)
 
 
 def ingest_inspection_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed inspection table and its quarantine; return the written table."""
     out = fresh_folder(spark, "inspection-exports")
-    ingest.ingest_inspections_job(_tables(spark, folder).inspection_lines, f"{out}/typed", f"{out}/quarantine")
-    return ingest.read_ingested(spark, f"{out}/typed", ingest.INSPECTION_SCHEMA)
+    ingest.ingest_inspections_job(_tables(spark, folder).inspection_lines, out)
+    return ingest.read_ingested(spark, out, ingest.INSPECTION_SCHEMA)
 
 
 def upsert_complaints_by_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,14 +134,16 @@ def test_quoted_fields_lose_quotes(spark):
 
 def test_rerunning_a_file_adds_nothing(spark, scratch):
     lines = line_table(spark, complaint_values())
-    table, quarantine = f"{scratch}/typed", f"{scratch}/quarantine"
-    ingest.ingest_complaints_job(lines, table, quarantine)
-    first = rows_of(ingest.read_ingested(spark, table, ingest.COMPLAINT_SCHEMA).collect())
-    ingest.ingest_complaints_job(lines, table, quarantine)
-    again = rows_of(ingest.read_ingested(spark, table, ingest.COMPLAINT_SCHEMA).collect())
-    assert first == again
-    assert len(first) == ingest.ingest_complaint_exports(lines).count()
-    assert spark.read.parquet(quarantine).count() == ingest.complaint_quarantine(lines).count()
+    root = f"{scratch}/complaints"
+    ingest.ingest_complaints_job(lines, root)
+    first = rows_of(ingest.read_ingested(spark, root, ingest.COMPLAINT_SCHEMA).collect())
+    quarantined = rows_of(ingest.read_quarantine(spark, root).collect())
+    ingest.ingest_complaints_job(lines, root)
+    assert rows_of(ingest.read_ingested(spark, root, ingest.COMPLAINT_SCHEMA).collect()) == first
+    assert rows_of(ingest.read_quarantine(spark, root).collect()) == quarantined
+    assert first == rows_of(ingest.ingest_complaint_exports(lines).collect())
+    assert quarantined == rows_of(ingest.complaint_quarantine(lines).collect())
+    assert quarantined
 
 
 def test_late_complaints(spark):
