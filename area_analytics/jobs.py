@@ -20,6 +20,7 @@ from area_analytics.plans import analysis, complaints, ingest, inspections, mode
 from area_analytics.sources import sinks
 from area_analytics.sources.tables import COMPLAINT_LINES, StudyTables
 from area_analytics.streaming import runner, upsert
+from area_analytics.workspace import checkpointed
 
 
 def clean_complaints_job(spark: SparkSession, source: str, out: str) -> None:
@@ -60,7 +61,7 @@ def inspection_profiles_job(spark: SparkSession, source: str, out: str) -> None:
     """
     enriched = inspections.enrich_inspections(StudyTables(spark, source).inspection_lines)
     cols = ["borough", "critical", "grade"]
-    profiles = profiling.profile_counts(enriched, cols).checkpoint(eager=True)
+    profiles = checkpointed(profiling.profile_counts(enriched, cols))
     for col in cols:
         sinks.write_counts(profiles.filter(F.col("profile") == col).select(col, "n"), [col], "n", f"{out}/{col}")
     total = profiles.filter(F.col("profile") == "").select(F.lit(inspections.LINE_COUNT_LABEL).alias("label"), "n")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from area_analytics.operators import ml
 from area_analytics.plans.analysis import zip_correlations
+from area_analytics.workspace import checkpointed
 
 LEAKY_FEATURES = ["row_count", "average_score"]
 NO_LEAK_FEATURES = ["row_count", "critical_percentage"]
@@ -78,4 +79,4 @@ def materialise(analysis: DataFrame) -> DataFrame:
     three readers from re-running the cleaning of both exports, and it survives the loss
     of the executors that computed it.
     """
-    return analysis.checkpoint(eager=True)
+    return checkpointed(analysis)

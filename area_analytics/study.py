@@ -17,7 +17,7 @@ from area_analytics.streaming import analysis as stream_analysis
 from area_analytics.streaming import complaints as stream_complaints
 from area_analytics.streaming import inspections as stream_inspections
 from area_analytics.streaming import runner, upsert
-from area_analytics.workspace import fresh_folder
+from area_analytics.workspace import checkpointed, fresh_folder
 
 
 def _tables(spark: SparkSession, folder: str) -> StudyTables:
@@ -291,7 +291,7 @@ def study_report(spark: SparkSession, folder: str) -> DataFrame:
     testing all read that checkpoint.
     """
     analysis_table = model.materialise(_analysis(spark, folder))
-    report = model.study_report(analysis_table).checkpoint(eager=True)
+    report = checkpointed(model.study_report(analysis_table))
     sinks.write_report(report, fresh_folder(spark, "study-report"))
     return report
 
