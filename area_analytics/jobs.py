@@ -1,7 +1,9 @@
 """Batch jobs that write the study's outputs, and a command line to run them.
 
 Each job reads the input tables from one folder and writes under an output folder that
-must not exist yet (nothing is overwritten or removed). Run, for example::
+must not exist yet (nothing is overwritten or removed), except the streaming and merge
+jobs, which resume from the checkpoint in their output folder when run again after more
+export files landed. Run, for example::
 
     spark-submit area_analytics/jobs.py clean-complaints <input folder> <output folder>
     python -m area_analytics.jobs study-report <input folder> <output folder>
@@ -12,13 +14,16 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from area_analytics.operators import profiling
 from area_analytics.plans import analysis, complaints, ingest, inspections, model, roundtrip
 from area_analytics.sources import sinks
-from area_analytics.sources.tables import COMPLAINT_LINES, StudyTables
+from area_analytics.sources.tables import COMPLAINT_LINES, INSPECTION_LINES, StudyTables
+from area_analytics.streaming import analysis as stream_analysis
+from area_analytics.streaming import complaints as stream_complaints
+from area_analytics.streaming import inspections as stream_inspections
 from area_analytics.streaming import runner, upsert
 from area_analytics.workspace import checkpointed
 
@@ -94,6 +99,39 @@ def merge_complaints_job(spark: SparkSession, source: str, out: str, files_per_b
     runner.run(upsert.start_merge(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
+def _lines(spark: SparkSession, source: str, name: str, files_per_batch: int | None) -> DataFrame:
+    return runner.line_stream(spark, f"{source.rstrip('/')}/{name}.parquet", files_per_batch)
+
+
+def stream_complaint_counts_job(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """Keep ``out/table`` (complaints per ZIP) current with the complaint lines landed so far."""
+    lines = _lines(spark, source, COMPLAINT_LINES, files_per_batch)
+    runner.run(runner.start_complete(stream_complaints.complaint_counts_by_zip(lines), f"{out}/table", f"{out}/checkpoint"))
+
+
+def stream_monthly_counts_job(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """Keep ``out/table`` (complaints per ZIP and creation month) current."""
+    lines = _lines(spark, source, COMPLAINT_LINES, files_per_batch)
+    runner.run(runner.start_complete(stream_complaints.monthly_complaint_counts(lines), f"{out}/table", f"{out}/checkpoint"))
+
+
+def stream_clean_inspections_job(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """Append each new distinct enriched inspection row to ``out/rows``, rejects to ``out/quarantine``."""
+    lines = _lines(spark, source, INSPECTION_LINES, files_per_batch)
+    runner.run(
+        runner.start_append(stream_inspections.enriched_rows(lines), f"{out}/rows", f"{out}/checkpoint-rows"),
+        runner.start_append(stream_inspections.rejected_lines(lines), f"{out}/quarantine", f"{out}/checkpoint-quarantine"),
+    )
+
+
+def stream_zip_analysis_job(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """Keep ``out/table`` (the ZIP analysis) current with both exports landed so far."""
+    c = _lines(spark, source, COMPLAINT_LINES, files_per_batch)
+    i = _lines(spark, source, INSPECTION_LINES, files_per_batch)
+    result = stream_analysis.zip_analysis_from_totals(stream_analysis.zip_analysis_totals(c, i))
+    runner.run(runner.start_complete(result, f"{out}/table", f"{out}/checkpoint"))
+
+
 def zip_analysis_job(spark: SparkSession, source: str, out: str) -> None:
     """The joined per-ZIP table as Parquet."""
     t = StudyTables(spark, source)
@@ -114,6 +152,9 @@ def study_report_job(spark: SparkSession, source: str, out: str) -> None:
     sinks.write_report(model.study_report(table, fitted), f"{out}/report")
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "clean-complaints": clean_complaints_job,
     "count-complaint-records": count_complaint_records_job,
@@ -124,6 +165,10 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "inspection-rejects": inspection_rejects_job,
     "ingest-exports": ingest_exports_job,
     "merge-complaints": merge_complaints_job,
+    "stream-complaint-counts": stream_complaint_counts_job,
+    "stream-monthly-counts": stream_monthly_counts_job,
+    "stream-clean-inspections": stream_clean_inspections_job,
+    "stream-zip-analysis": stream_zip_analysis_job,
     "zip-analysis": zip_analysis_job,
     "study-report": study_report_job,
 }
@@ -136,6 +181,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out", help="output folder (new, except to resume merge-complaints or re-ingest)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"area-analytics {args.job}").getOrCreate()
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        # Stream state holds every distinct record; keep it in RocksDB, off the JVM heap.
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     JOBS[args.job](spark, args.source, args.out)
 
 

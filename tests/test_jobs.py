@@ -102,3 +102,20 @@ def test_quarantines_keep_the_raw_line(spark, source, scratch):
     assert set(i.columns) == {"line_id", "reason", "value"}
     assert {r.reason for r in c.collect()} == {"empty", "header", "width"}
     assert "short" in {r.reason for r in i.collect()}
+
+
+def test_command_line_stream_job_resumes_and_matches_batch(spark, source, scratch):
+    from area_analytics import study
+
+    key = jobs.STATE_STORE_CONF
+    before = spark.conf.get(key, None)
+    try:
+        jobs.main(["stream-zip-analysis", source, f"{scratch}/za"])
+        jobs.main(["stream-zip-analysis", source, f"{scratch}/za"])  # nothing new landed: no change
+        assert spark.conf.get(key) == jobs.ROCKSDB_PROVIDER
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/za/table").collect())
+    want = sorted(tuple(r) for r in study.zip_analysis(spark, source).collect())
+    assert got == want and got
