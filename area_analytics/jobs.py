@@ -5,8 +5,10 @@ must not exist yet (nothing is overwritten or removed), except the streaming and
 jobs, which resume from the checkpoint in their output folder when run again after more
 export files landed. Run, for example::
 
-    spark-submit area_analytics/jobs.py clean-complaints <input folder> <output folder>
     python -m area_analytics.jobs study-report <input folder> <output folder>
+    spark-submit --py-files area_analytics.zip area_analytics/jobs.py clean-complaints <in> <out>
+
+(the second form ships the package, zipped, to the executors of a cluster).
 """
 
 from __future__ import annotations
