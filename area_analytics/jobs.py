@@ -1,7 +1,8 @@
 """Batch jobs that write the study's outputs, and a command line to run them.
 
 Each job reads the input tables from one folder and writes under an output folder that
-must not exist yet (nothing is overwritten or removed), except the streaming and merge
+must not exist yet (nothing is overwritten or removed), except the ingest job, which
+replaces the partitions of the export files it reads again, and the streaming and merge
 jobs, which resume from the checkpoint in their output folder when run again after more
 export files landed. Run, for example::
 

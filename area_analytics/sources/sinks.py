@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from area_analytics.functions.tokens import join_fields
 from area_analytics.sources.csv import CSV_QUOTING
+from area_analytics.workspace import checkpointed
 
 
 def _sorted_single(df: DataFrame, sort_by: Sequence[str] | None) -> DataFrame:
-    # A global sort is range-partitioned and sorted in parallel; coalescing to one
-    # partition afterwards concatenates the sorted ranges in order into one file.
+    # The global sort runs in parallel over range partitions and is stored reliably;
+    # the single writer then only streams the sorted ranges, in order, into one file,
+    # instead of sorting everything itself.
     if sort_by:
-        df = df.orderBy(*sort_by)
+        df = checkpointed(df.orderBy(*sort_by))
     return df.coalesce(1)
 
 
