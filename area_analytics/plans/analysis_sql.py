@@ -107,3 +107,22 @@ FROM (SELECT {TYPED_INSPECTION_ZIP} AS zip, borough FROM enrich_inspections WHER
 JOIN zip_areas a ON e.zip = a.zip
 WHERE e.borough <> a.borough
 GROUP BY 1, 2"""
+
+ZIP_MONTHLY_ANALYSIS_SQL = f"""{WITH_ENRICHED},
+{COMPLAINT_TOKENS_CTE},
+{CLEAN_COMPLAINTS_CTE},
+c AS (SELECT zip, month, count(*) AS complaints FROM (
+        SELECT {TYPED_COMPLAINT_ZIP} AS zip,
+               CAST(date_trunc('month', try_strptime(created, '%m/%d/%Y %I:%M:%S %p')) AS DATE) AS month
+        FROM clean_complaints)
+      WHERE zip IS NOT NULL AND month IS NOT NULL GROUP BY ALL),
+i AS (SELECT zip, month, {half_up('sum(s)', 'count(s)')} AS average_score,
+             {half_up("100 * count(*) FILTER (WHERE critical = 'Critical')", 'count(*)')} AS critical_percentage
+      FROM (SELECT {TYPED_INSPECTION_ZIP} AS zip, TRY_CAST(score AS INTEGER) AS s, critical,
+                   CAST(try_strptime(inspected, '%m/%d/%Y') AS DATE) AS day,
+                   CAST(date_trunc('month', try_strptime(inspected, '%m/%d/%Y')) AS DATE) AS month
+            FROM enrich_inspections)
+      WHERE zip IS NOT NULL AND month IS NOT NULL AND day <> DATE '1900-01-01'
+      GROUP BY zip, month)
+SELECT c.zip, c.month, c.complaints, i.average_score, i.critical_percentage
+FROM c JOIN i ON c.zip = i.zip AND c.month = i.month WHERE i.average_score IS NOT NULL"""

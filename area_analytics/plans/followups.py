@@ -1,7 +1,8 @@
 """Follow-up analyses on the typed tables: how fast complaints close, how scores move.
 
-Both start from the typed ingestion (quote-aware parse) rather than the quote-blind
-cleaning, since they need fields the cleaning drops (closing time, restaurant, date).
+The resolution times and score trends start from the typed ingestion (quote-aware
+parse), since they need fields the cleaning drops (closing time, restaurant). The monthly
+analysis stays on the cleaned tables, like the ZIP analysis it refines.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from area_analytics.functions import typing as ty
+from area_analytics.functions.recode import percent_where, rounded_mean
 from area_analytics.functions.rounding import round_half_up
+from area_analytics.plans.complaints import monthly_complaint_counts
 
 # Inspection date of restaurants not yet inspected.
 NOT_INSPECTED = "1900-01-01"
@@ -62,3 +65,36 @@ def restaurant_score_trend(typed: DataFrame) -> DataFrame:
         previous.alias("previous_score"),
         (F.col("score") - previous).alias("score_change"),
     )
+
+
+def zip_monthly_analysis(clean_complaints: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per ZIP and calendar month: complaints created beside that month's inspections.
+
+    Complaints are distinct clean tuples by creation month; inspections are enriched rows
+    by inspection month (restaurants not yet inspected left out), with the mean score
+    rounded half-up and the percent of critical rows. Both sides are aggregated per
+    (ZIP, month) before the inner join, so the join meets two co-partitioned tables.
+    """
+    complaints = monthly_complaint_counts(clean_complaints).filter(F.col("zip").isNotNull())
+    inspected = ty.to_date(F.col("inspected"))
+    scores = enriched.select("*", F.trunc(inspected, "month").alias("month")).filter(
+        F.col("month").isNotNull() & (inspected != F.lit(NOT_INSPECTED).cast("date"))
+    )
+    per_month = (
+        scores.select(
+            ty.to_zip("zip", strip=False).alias("zip"),
+            "month",
+            ty.to_int("score").alias("score"),
+            "critical",
+        )
+        .filter(F.col("zip").isNotNull())
+        .groupBy("zip", "month")
+        .agg(
+            rounded_mean("score").alias("average_score"),
+            percent_where(F.col("critical") == "Critical").alias("critical_percentage"),
+        )
+        .filter(F.col("average_score").isNotNull())
+    )
+    return complaints.withColumnRenamed("n", "complaints").join(per_month, on=["zip", "month"], how="inner").select(
+        "zip", "month", "complaints", "average_score", "critical_percentage"
+    )

@@ -387,3 +387,8 @@ def complaint_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
 def restaurant_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per restaurant and inspection, the score and its change from the previous one."""
     return followups.restaurant_score_trend(ingest.ingest_inspection_exports(_tables(spark, folder).inspection_lines))
+
+
+def zip_monthly_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ZIP and month, complaints created beside that month's inspection scorecard."""
+    return followups.zip_monthly_analysis(_clean_complaints(spark, folder), _enriched(spark, folder))

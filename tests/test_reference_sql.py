@@ -47,6 +47,7 @@ CASES = {
     "borough_analysis": (study.borough_analysis, analysis_sql.BOROUGH_ANALYSIS_SQL),
     "unknown_zips": (study.unknown_zips, analysis_sql.UNKNOWN_ZIPS_SQL),
     "zip_borough_conflicts": (study.zip_borough_conflicts, analysis_sql.ZIP_BOROUGH_CONFLICTS_SQL),
+    "zip_monthly_analysis": (study.zip_monthly_analysis, analysis_sql.ZIP_MONTHLY_ANALYSIS_SQL),
     "cleaning_stage_counts": (study.cleaning_stage_counts, audit_sql.CLEANING_STAGE_COUNTS_SQL),
     "zip_model_features": (study.zip_model_features, model_sql.ZIP_MODEL_FEATURES_SQL),
     "zip_train_test_split": (study.zip_train_test_split, model_sql.ZIP_TRAIN_TEST_SPLIT_SQL),
