@@ -186,7 +186,7 @@ def strip_edges_block(spark: SparkSession, folder: str) -> DataFrame:
     The hand-off file of clean complaints ends each line with one quoted field holding
     the longitude, a tab and the copy count, ``"<longitude><TAB><copies>"``; stripping
     one character in front and three behind recovers the longitude when the count has
-    one digit, which is how the original analysis read it.
+    one digit, which is how the analysis reads that file.
     """
     clean = study.clean_complaints(spark, folder)
     last = F.concat(F.lit('"'), F.col("longitude"), F.lit("\t"), F.col("copies").cast("string"), F.lit('"'))

@@ -125,7 +125,7 @@ def inspection_rejects(lines: DataFrame, with_value: bool = False) -> DataFrame:
 
 
 def inspection_line_count(enriched: DataFrame, label: str = LINE_COUNT_LABEL) -> DataFrame:
-    """Rows of the enriched output under the label the original profile printed."""
+    """Rows of the enriched output, under the label the line-count profile reports it with."""
     return enriched.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("label"), "n")
 
 

@@ -128,7 +128,7 @@ def inspection_grade_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inspection_line_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the enriched inspections under the original profile's label."""
+    """Rows of the enriched inspections under the line-count profile's label."""
     return inspections.inspection_line_count(_enriched(spark, folder))
 
 
