@@ -104,18 +104,44 @@ def test_quarantines_keep_the_raw_line(spark, source, scratch):
     assert "short" in {r.reason for r in i.collect()}
 
 
-def test_command_line_stream_job_resumes_and_matches_batch(spark, source, scratch):
+@pytest.fixture()
+def command_line(spark):
+    """Run the command line in this session, restoring the state store setting after."""
+    before = spark.conf.get(jobs.STATE_STORE_CONF, None)
+    yield jobs.main
+    if before is None:
+        spark.conf.unset(jobs.STATE_STORE_CONF)
+    else:
+        spark.conf.set(jobs.STATE_STORE_CONF, before)
+
+
+def test_command_line_stream_job_resumes_and_matches_batch(spark, source, scratch, command_line):
     from area_analytics import study
 
-    key = jobs.STATE_STORE_CONF
-    before = spark.conf.get(key, None)
-    try:
-        jobs.main(["stream-zip-analysis", source, f"{scratch}/za"])
-        jobs.main(["stream-zip-analysis", source, f"{scratch}/za"])  # nothing new landed: no change
-        assert spark.conf.get(key) == jobs.ROCKSDB_PROVIDER
-    finally:
-        if before is None:
-            spark.conf.unset(key)
+    command_line(["stream-zip-analysis", source, f"{scratch}/za"])
+    command_line(["stream-zip-analysis", source, f"{scratch}/za"])  # nothing new landed: no change
+    assert spark.conf.get(jobs.STATE_STORE_CONF) == jobs.ROCKSDB_PROVIDER
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/za/table").collect())
     want = sorted(tuple(r) for r in study.zip_analysis(spark, source).collect())
     assert got == want and got
+
+
+def test_command_line_ingest_rerun_and_merge(spark, source, scratch, command_line):
+    from area_analytics import study
+    from area_analytics.plans import ingest
+    from area_analytics.streaming import upsert
+    from tests.conftest import rows_of
+
+    out = f"{scratch}/ingest"
+    command_line(["ingest-exports", source, out])
+    first = rows_of(ingest.read_ingested(spark, f"{out}/complaints", ingest.COMPLAINT_SCHEMA).collect())
+    command_line(["ingest-exports", source, out])  # the same files again: partitions replaced
+    assert rows_of(ingest.read_ingested(spark, f"{out}/complaints", ingest.COMPLAINT_SCHEMA).collect()) == first
+    assert ingest.read_quarantine(spark, f"{out}/inspections").count() > 0
+
+    merged = f"{scratch}/merged"
+    command_line(["merge-complaints", source, merged])
+    command_line(["merge-complaints", source, merged])  # resumes; nothing new to merge
+    assert upsert.committed(spark, f"{merged}/table", upsert.DELTA) == [0]
+    want = study.upsert_complaints_by_key(spark, source).collect()
+    assert rows_of(upsert.current_complaints(spark, f"{merged}/table").collect()) == rows_of(want)
