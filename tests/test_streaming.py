@@ -160,3 +160,21 @@ def test_merging_a_file_twice_changes_nothing(spark, scratch):
     spark.createDataFrame(again, LINE_COLUMNS).coalesce(1).write.parquet(f"{landing}/export_a_again")
     runner.run(upsert.start_merge(runner.line_stream(spark, f"{landing}/*", 1), table, ckpt))
     assert rows_of(upsert.current_complaints(spark, table).collect()) == before
+
+
+def test_monthly_stream_counts_late_lines_in_their_creation_month(spark, scratch):
+    # Made-up exports: the June file still carries complaints created in January.
+    feb, jun = dt.datetime(2019, 2, 1, 5), dt.datetime(2019, 7, 1, 5)
+    rows = [
+        (1, "export_2019_01.csv", 1, complaint_line(1, created="01/10/2019 10:00:00 AM"), feb),
+        (2, "export_2019_01.csv", 2, complaint_line(2, created="01/11/2019 10:00:00 AM"), feb),
+        (3, "export_2019_06.csv", 1, complaint_line(3, created="01/12/2019 10:00:00 AM"), jun),
+        (4, "export_2019_06.csv", 2, complaint_line(4, created="06/12/2019 10:00:00 PM"), jun),
+        (5, "export_2019_06.csv", 3, complaint_line(1, created="01/10/2019 10:00:00 AM"), jun),
+    ]
+    out, ckpt = f"{scratch}/monthly", f"{scratch}/ckpt"
+    _stream_in_two_runs(
+        spark, scratch, rows, lambda lines: runner.start_complete(stream_complaints.monthly_complaint_counts(lines), out, ckpt)
+    )
+    got = {(r.zip, r.month.isoformat()): r.n for r in spark.read.parquet(out).collect()}
+    assert got == {(10036, "2019-01-01"): 3, (10036, "2019-06-01"): 1}
