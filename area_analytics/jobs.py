@@ -178,10 +178,10 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Run a job of the area analytics study.")
+    parser = argparse.ArgumentParser(prog="area-analytics", description="Run a job of the area analytics study.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source", help="folder holding complaint_lines, inspection_lines, zip_areas")
-    parser.add_argument("out", help="output folder (new, except to resume merge-complaints or re-ingest)")
+    parser.add_argument("out", help="output folder: new, or the same folder to resume a merge or stream job or to re-ingest")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"area-analytics {args.job}").getOrCreate()
     if spark.conf.get(STATE_STORE_CONF, None) is None:
