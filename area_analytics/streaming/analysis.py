@@ -18,6 +18,7 @@ from area_analytics.functions.rounding import round_half_up
 from area_analytics.plans.analysis import CRITICAL, GRADE_BOUNDS, NUMERIC_GRADES
 from area_analytics.plans.complaints import COMPLAINT_FIELDS, kept_complaint_lines
 from area_analytics.plans.inspections import CLEAN_COLUMNS, enrich, valid_inspection_lines
+from area_analytics.streaming.combine import combine_copies
 
 COMPLAINT_SIDE, INSPECTION_SIDE = "c", "i"
 _KEYS = [f"k{i}" for i in range(len(CLEAN_COLUMNS))]
@@ -44,7 +45,7 @@ def zip_analysis_totals(complaint_lines: DataFrame, inspection_lines: DataFrame)
     )
     enriched = enrich(valid_inspection_lines(inspection_lines))
     inspections = _tagged(INSPECTION_SIDE, enriched, CLEAN_COLUMNS, ty.to_zip("zip", strip=False))
-    rows = complaints.unionByName(inspections).dropDuplicates(["side", *_KEYS])
+    rows = combine_copies(complaints.unionByName(inspections)).dropDuplicates(["side", *_KEYS])
     is_c, is_i = F.col("side") == COMPLAINT_SIDE, F.col("side") == INSPECTION_SIDE
     return (
         rows.filter(F.col("zip_int").isNotNull())

@@ -2,7 +2,9 @@
 
 Lines are cleaned row by row exactly as in the batch cleaning; equal five-field tuples
 are merged by streaming dedup state, so a tuple seen again in a later batch, however much
-later, counts once. Event time is the complaint's own creation text, never the arrival:
+later, counts once. Copies within a batch are first combined map-side (see
+:mod:`area_analytics.streaming.combine`), so a much-repeated line does not pile onto one
+task. Event time is the complaint's own creation text, never the arrival:
 no watermark drops late lines, since a line created months before it arrives still
 belongs to its creation month.
 """
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 from area_analytics.functions import typing as ty
 from area_analytics.plans.complaints import COMPLAINT_FIELDS, kept_complaint_lines
+from area_analytics.streaming.combine import combine_copies
 
 
 def distinct_complaints(lines: DataFrame) -> DataFrame:
     """Streaming clean complaint tuples, each emitted once (``copies`` is not tracked)."""
-    return kept_complaint_lines(lines).dropDuplicates(list(COMPLAINT_FIELDS))
+    return combine_copies(kept_complaint_lines(lines)).dropDuplicates(list(COMPLAINT_FIELDS))
 
 
 def complaint_counts_by_zip(lines: DataFrame) -> DataFrame:

@@ -178,3 +178,14 @@ def test_monthly_stream_counts_late_lines_in_their_creation_month(spark, scratch
     )
     got = {(r.zip, r.month.isoformat()): r.n for r in spark.read.parquet(out).collect()}
     assert got == {(10036, "2019-01-01"): 3, (10036, "2019-06-01"): 1}
+
+
+def test_combining_copies_keeps_every_distinct_row(spark):
+    from area_analytics.streaming.combine import combine_copies
+
+    # Made-up rows: one record repeated on a third of them, nulls included.
+    rows = [("hot", None)] * 300 + [(f"r{i}", i % 7 if i % 5 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "a string, b int").repartition(4)
+    combined = combine_copies(df)
+    assert sorted(map(tuple, combined.distinct().collect()), key=str) == sorted(map(tuple, df.distinct().collect()), key=str)
+    assert combined.filter("a = 'hot'").count() <= 4 * 2
