@@ -107,7 +107,7 @@ def _lines(spark: SparkSession, source: str, name: str, files_per_batch: int | N
 
 
 def stream_complaint_counts_job(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
-    """Keep ``out/table`` (complaints per ZIP) current with the complaint lines landed so far."""
+    """Keep ``out/table`` (complaints per ZIP; newest complete version) current."""
     lines = _lines(spark, source, COMPLAINT_LINES, files_per_batch)
     runner.run(runner.start_complete(stream_complaints.complaint_counts_by_zip(lines), f"{out}/table", f"{out}/checkpoint"))
 

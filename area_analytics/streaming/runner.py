@@ -2,8 +2,9 @@
 
 A stream reads export-line tables as files arrive (Parquet, one or more files per micro
 batch). Results that are small per key (per ZIP, per month) are kept in Spark's state
-store and written after every batch as a complete table; row outputs are appended by the
-file sink, whose commit log makes them exactly-once. Every query has its own checkpoint,
+store and published after every batch as a new complete version, which readers see only
+once it is fully written; row outputs are appended by the file sink, whose commit log
+makes them exactly-once. Every query has its own checkpoint,
 so stopping and starting again resumes after the last committed batch without losing or
 repeating a file.
 
@@ -38,26 +39,62 @@ def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def version_folder(path: str, batch_id: int) -> str:
+    """Folder of the version written by micro batch ``batch_id`` under ``path``."""
+    return f"{path.rstrip('/')}/b{batch_id:012d}"
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete version folders under ``path`` (with a success marker)."""
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("b") and name[1:].isdigit():
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                ids.append(int(name[1:]))
+    return sorted(ids)
 
 
 def replace_table(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer replacing the table at ``path`` with the batch (complete mode).
+    """foreachBatch writer publishing each complete result as a new version under ``path``.
 
-    Replaying a batch after a restart writes the same complete result again.
+    A version becomes visible to :func:`read_current` only once its write committed, so
+    readers never see a half-written table. Replaying a batch after a restart rewrites
+    its own version with the same result.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(version_folder(path, batch_id))
 
     return write
 
 
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The newest complete version of a table kept by :func:`start_complete`.
+
+    Before the first batch there is none: an empty table of ``schema`` if given, else None.
+    """
+    versions = committed_versions(spark, path)
+    if versions:
+        return spark.read.parquet(version_folder(path, versions[-1]))
+    return None if schema is None else spark.createDataFrame([], schema)
+
+
 def start_complete(result: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain ``result`` (a streaming aggregate) as a table at ``path``."""
+    """Maintain ``result`` (a streaming aggregate) as versioned tables under ``path``."""
     writer = result.writeStream.outputMode("complete").foreachBatch(replace_table(path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -24,33 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from area_analytics.plans.ingest import CURRENT_COLUMNS, KEYED_COLUMNS, latest_rows, parse_complaint_exports
+from area_analytics.streaming.runner import committed_versions, version_folder
 
 DELTA, BASE = "delta", "base"
 COMPACT_EVERY = 8
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def committed(spark: SparkSession, table_root: str, kind: str) -> list[int]:
     """Batch ids of the complete ``kind`` folders (delta or base), ascending."""
-    root, fs = _fs(spark, f"{table_root.rstrip('/')}/{kind}")
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("b") and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                ids.append(int(name[1:]))
-    return sorted(ids)
+    return committed_versions(spark, f"{table_root.rstrip('/')}/{kind}")
 
 
 def folder(table_root: str, kind: str, batch_id: int) -> str:
-    return f"{table_root.rstrip('/')}/{kind}/b{batch_id:012d}"
+    return version_folder(f"{table_root.rstrip('/')}/{kind}", batch_id)
 
 
 def _reduced(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame | None:

@@ -342,16 +342,18 @@ def stream_complaint_counts_by_zip(spark: SparkSession, folder: str) -> DataFram
     """Run the complaint-count stream over the complaint line table; return its result."""
     out = fresh_folder(spark, "stream-complaint-counts")
     lines = runner.line_stream(spark, _line_table_path(folder, COMPLAINT_LINES))
-    runner.run(runner.start_complete(stream_complaints.complaint_counts_by_zip(lines), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    result = stream_complaints.complaint_counts_by_zip(lines)
+    runner.run(runner.start_complete(result, f"{out}/table", f"{out}/checkpoint"))
+    return runner.read_current(spark, f"{out}/table", result.schema)
 
 
 def stream_monthly_complaint_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly complaint-count stream; return its result table."""
     out = fresh_folder(spark, "stream-monthly-counts")
     lines = runner.line_stream(spark, _line_table_path(folder, COMPLAINT_LINES))
-    runner.run(runner.start_complete(stream_complaints.monthly_complaint_counts(lines), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    result = stream_complaints.monthly_complaint_counts(lines)
+    runner.run(runner.start_complete(result, f"{out}/table", f"{out}/checkpoint"))
+    return runner.read_current(spark, f"{out}/table", result.schema)
 
 
 def stream_clean_inspections(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +374,7 @@ def stream_zip_analysis(spark: SparkSession, folder: str) -> DataFrame:
     i = runner.line_stream(spark, _line_table_path(folder, INSPECTION_LINES))
     result = stream_analysis.zip_analysis_from_totals(stream_analysis.zip_analysis_totals(c, i))
     runner.run(runner.start_complete(result, f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    return runner.read_current(spark, f"{out}/table", result.schema)
 
 
 # --- follow-up analyses ------------------------------------------------------------------

@@ -121,7 +121,9 @@ def test_command_line_stream_job_resumes_and_matches_batch(spark, source, scratc
     command_line(["stream-zip-analysis", source, f"{scratch}/za"])
     command_line(["stream-zip-analysis", source, f"{scratch}/za"])  # nothing new landed: no change
     assert spark.conf.get(jobs.STATE_STORE_CONF) == jobs.ROCKSDB_PROVIDER
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/za/table").collect())
+    from area_analytics.streaming import runner
+
+    got = sorted(tuple(r) for r in runner.read_current(spark, f"{scratch}/za/table").collect())
     want = sorted(tuple(r) for r in study.zip_analysis(spark, source).collect())
     assert got == want and got
 

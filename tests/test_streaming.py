@@ -58,7 +58,7 @@ def test_complaint_counts_stream_equals_batch(spark, scratch, complaint_rows):
         lambda lines: runner.start_complete(stream_complaints.complaint_counts_by_zip(lines), out, ckpt),
     )
     batch = complaints.complaint_counts_by_zip(complaints.clean_complaints(spark.createDataFrame(complaint_rows, LINE_COLUMNS)))
-    assert rows_of(spark.read.parquet(out).collect()) == rows_of(batch.collect())
+    assert rows_of(runner.read_current(spark, out).collect()) == rows_of(batch.collect())
 
 
 def test_monthly_counts_stream_equals_batch(spark, scratch, complaint_rows):
@@ -68,7 +68,7 @@ def test_monthly_counts_stream_equals_batch(spark, scratch, complaint_rows):
         lambda lines: runner.start_complete(stream_complaints.monthly_complaint_counts(lines), out, ckpt),
     )
     batch = complaints.monthly_complaint_counts(complaints.clean_complaints(spark.createDataFrame(complaint_rows, LINE_COLUMNS)))
-    assert rows_of(spark.read.parquet(out).collect()) == rows_of(batch.collect())
+    assert rows_of(runner.read_current(spark, out).collect()) == rows_of(batch.collect())
 
 
 def test_clean_inspections_stream_writes_each_row_once(spark, scratch):
@@ -113,7 +113,7 @@ def test_zip_analysis_stream_equals_batch(spark, scratch, complaint_rows):
         analysis.zip_scorecard(inspections.enrich_inspections(i_lines)),
     )
     assert batch.count() > 0
-    assert rows_of(spark.read.parquet(out).collect()) == rows_of(batch.collect())
+    assert rows_of(runner.read_current(spark, out).collect()) == rows_of(batch.collect())
 
 
 def _upsert_rows():
@@ -176,7 +176,7 @@ def test_monthly_stream_counts_late_lines_in_their_creation_month(spark, scratch
     _stream_in_two_runs(
         spark, scratch, rows, lambda lines: runner.start_complete(stream_complaints.monthly_complaint_counts(lines), out, ckpt)
     )
-    got = {(r.zip, r.month.isoformat()): r.n for r in spark.read.parquet(out).collect()}
+    got = {(r.zip, r.month.isoformat()): r.n for r in runner.read_current(spark, out).collect()}
     assert got == {(10036, "2019-01-01"): 3, (10036, "2019-06-01"): 1}
 
 
