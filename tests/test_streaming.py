@@ -189,3 +189,16 @@ def test_combining_copies_keeps_every_distinct_row(spark):
     combined = combine_copies(df)
     assert sorted(map(tuple, combined.distinct().collect()), key=str) == sorted(map(tuple, df.distinct().collect()), key=str)
     assert combined.filter("a = 'hot'").count() <= 4 * 2
+
+
+def test_readers_skip_an_unfinished_version(spark, scratch):
+    table = f"{scratch}/table"
+    runner.replace_table(table)(spark.createDataFrame([(1, 5)], "zip int, row_count bigint"), 0)
+    # A later batch that stopped mid-write leaves a folder without its commit marker.
+    spark.createDataFrame([(1, 99)], "zip int, row_count bigint").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(runner.version_folder(table, 1))
+    assert runner.committed_versions(spark, table) == [0]
+    assert [tuple(r) for r in runner.read_current(spark, table).collect()] == [(1, 5)]
+    empty = runner.read_current(spark, f"{scratch}/none", "zip int, row_count bigint")
+    assert empty.count() == 0 and empty.columns == ["zip", "row_count"]
