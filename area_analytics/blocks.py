@@ -129,8 +129,13 @@ def _typed_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct typed complaint ZIPs, null counting as one value."""
-    return _typed_clean(spark, folder).select("zip").distinct().agg(F.count(F.lit(1)).alias("n"))
+    """Distinct typed ZIPs of the clean complaints, null counting as one value.
+
+    Merging equal tuples never changes which ZIPs occur, so the kept lines are read
+    directly, without the tuple dedup.
+    """
+    zips = complaints.kept_complaint_lines(_complaint_lines(spark, folder)).select(ty.to_zip("zip").alias("zip"))
+    return zips.distinct().agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,9 +129,14 @@ def inspection_line_count(enriched: DataFrame, label: str = LINE_COUNT_LABEL) ->
     return enriched.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("label"), "n")
 
 
-def inspection_distinct_zips(enriched: DataFrame) -> DataFrame:
-    """Distinct typed ZIPs of the enriched rows; null counts as one value."""
-    return enriched.select(ty.to_zip("zip", strip=False).alias("zip")).distinct().agg(F.count(F.lit(1)).alias("n"))
+def inspection_distinct_zips(lines: DataFrame) -> DataFrame:
+    """Distinct typed ZIPs of the enriched rows; null counts as one value.
+
+    Merging equal rows never changes which ZIPs occur, so the count reads the valid
+    lines directly: one small distinct with partial aggregation, no record dedup.
+    """
+    zips = valid_inspection_lines(lines).select(ty.to_zip("zip", strip=False).alias("zip"))
+    return zips.distinct().agg(F.count(F.lit(1)).alias("n"))
 
 
 def inspections_for_zip(enriched: DataFrame, zip_code: int = 10001) -> DataFrame:

@@ -134,7 +134,7 @@ def inspection_line_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspection_distinct_zips(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct typed ZIPs among enriched inspections."""
-    return inspections.inspection_distinct_zips(_enriched(spark, folder))
+    return inspections.inspection_distinct_zips(_tables(spark, folder).inspection_lines)
 
 
 def inspection_line_widths(spark: SparkSession, folder: str) -> DataFrame:
