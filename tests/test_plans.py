@@ -97,3 +97,23 @@ def test_workspace_uses_the_checkpoint_folder(spark):
     df = checkpointed(spark.range(10))
     assert df.count() == 10
     assert "ExistingRDD" in _plan(df)  # read back from the checkpoint, lineage cut
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    # A stand-in session object: a cluster master with no checkpoint folder configured.
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        sparkContext = Context()
+        conf = Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(Session())
