@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from area_analytics.llm.language_id import fit_language_model, identify_languages
+from area_analytics.llm.packing import pack_pieces, token_pieces
 from area_analytics.llm.secret_scan import PATTERNS, RANDOM_KIND, find_secrets, fit_ratios, labelled_strings
 from area_analytics.llm.simhash_dedup import near_duplicate_groups
+from area_analytics.llm.tokenize import TextEncoder, tokenizer_path
 from area_analytics.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
 
 
@@ -70,3 +72,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(F.expr(places.format(fixed)), 256).alias("base_sha256"), F.expr(places.format("secrets")).alias("spans")
     )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens.
+
+    ``ids_crc32`` is the checksum of a piece's ids as little-endian unsigned 32-bit numbers.
+    """
+    return pack_documents(_table(spark, folder, "documents"), tokenizers)
+
+
+def pack_documents(documents: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Packs documents, each ended by id 0, and returns the pieces' places and checksums."""
+    with open(tokenizer_path(tokenizers), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    pieces = token_pieces(documents, encoder, end_id=0, capacity=capacity)
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)

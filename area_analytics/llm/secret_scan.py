@@ -131,3 +131,16 @@ def find_secrets(documents: DataFrame, ratios: list[int], least_ratio: int = LEA
     work = work.withColumn(RANDOM_KIND, free)
     ranked = [f"transform({kind}, s -> struct(s.start, {i} AS rank, s.end, '{kind}' AS kind, s.value))" for i, kind in enumerate(kinds)]
     return work.select("row.*", F.expr(f"array_sort(concat({', '.join(ranked)}))").alias("secrets"))
+
+
+def mask_secrets(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """Replaces each of the ``secrets`` in ``text`` by ``mask``; overlapping ones by one.
+
+    Takes what :func:`find_secrets` returns, without changing texts that hold no secret,
+    and drops the ``secrets`` column.
+    """
+    joined = f"""aggregate(secrets, struct(1 AS next, '' AS text), (acc, s) -> if(s.start + 1 < acc.next,
+            struct(greatest(acc.next, s.end + 1) AS next, acc.text AS text),
+            struct(s.end + 1 AS next, concat(acc.text, substring(text, acc.next, s.start + 1 - acc.next), {_literal(mask)}) AS text)),
+        acc -> concat(acc.text, substring(text, acc.next)))"""
+    return scanned.withColumn("text", F.expr(f"if(size(secrets) = 0, text, {joined})")).drop("secrets")
