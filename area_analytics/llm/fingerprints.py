@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from area_analytics.llm.words import text_blocks
+
 FINGERPRINT_BITS = 64
 HASH_SEED = 42
 #: Shingles whose bits are unpacked at once; 64 bytes each.
@@ -44,7 +47,7 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(majority.view("<u8")[0])
 
 
-def simhash(texts: Sequence[str | None], shingle_words: int) -> np.ndarray:
+def simhash(texts: Sequence[str | None] | pa.Array, shingle_words: int) -> np.ndarray:
     """The fingerprint of each text as a signed 64-bit number with the same bits."""
-    bits = (majority_bits(shingle_hashes(text, shingle_words)) for text in texts)
+    bits = (majority_bits(shingle_hashes(text, shingle_words)) for _, block in text_blocks(texts) for text in block)
     return np.fromiter(bits, dtype=np.uint64, count=len(texts)).view(np.int64)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +69,7 @@ class LanguageScorer:
     def __init__(self, model: LanguageModel):
         self.model, self.cache = model, WordCache(model.word_scores)
 
-    def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: Sequence[str | None] | pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and certainty (0 to 1) of each text; ``und`` and 0 without a letter."""
         names, certainty = [], np.zeros(len(texts))
         for block in word_blocks(texts):
@@ -154,10 +154,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     # A worker keeps the scorer it was sent, and with it the scores of words, between tasks.
     scorer = documents.sparkSession.sparkContext.broadcast(LanguageScorer(model))
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, certainty = scorer.value.predict(texts.tolist())
-        return pd.DataFrame({"lang": names, "score": certainty})
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, certainty = scorer.value.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(certainty)], ["lang", "score"])
 
     found = documents.withColumn("lang_pred", predict(F.col("text").cast("string")))
     return found.withColumn("lang_score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +16,8 @@ from area_analytics.workspace import checkpointed
 
 #: Pieces of one length that are numbered in one task, about.
 NUMBERED_TOGETHER = 200_000
+#: Pieces that a task hands over at once.
+PIECES_TOGETHER = 2_000
 
 
 def token_pieces(documents: DataFrame, encoder: TextEncoder, end_id: int, capacity: int) -> DataFrame:
@@ -28,18 +30,26 @@ def token_pieces(documents: DataFrame, encoder: TextEncoder, end_id: int, capaci
     """
     encoder = documents.sparkSession.sparkContext.broadcast(encoder)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.value.encode(batch["text"].tolist(), end_id), strict=True):
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
+            rows: list[tuple] = []
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.value.encode(batch.column("text"), end_id), strict=True):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(part), part.astype("<u4").tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+                if len(rows) >= PIECES_TOGETHER:
+                    yield _batch(rows)
+                    rows = []
+            yield _batch(rows)
 
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.mapInPandas(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+    columns = zip(*rows, strict=True) if rows else [()] * len(types)
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types.values(), strict=True)], names=list(types))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

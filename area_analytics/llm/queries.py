@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from area_analytics.llm.byte_bpe import ByteEncoder, encode_and_decode
 from area_analytics.llm.language_id import fit_language_model, identify_languages
 from area_analytics.llm.packing import pack_pieces, token_pieces
 from area_analytics.llm.secret_scan import PATTERNS, RANDOM_KIND, find_secrets, fit_ratios, labelled_strings
 from area_analytics.llm.simhash_dedup import near_duplicate_groups
+from area_analytics.llm.token_files import read_token_files, write_token_files
 from area_analytics.llm.tokenize import TextEncoder, tokenizer_path
 from area_analytics.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
+from area_analytics.workspace import fresh_folder
+
+BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +93,29 @@ def pack_documents(documents: DataFrame, tokenizers: str | None = None, capacity
         encoder = TextEncoder(file.read())
     pieces = token_pieces(documents, encoder, end_id=0, capacity=capacity)
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+
+
+def document_token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes all documents, each ended by id 2, as token files and reads them back.
+
+    ``ids_crc32`` is the checksum of a document's ids as little-endian unsigned 32-bit numbers.
+    """
+    with open(tokenizer_path(tokenizers), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    written = fresh_folder(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), encoder, 2, written)
+    found = read_token_files(spark, written)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encodes all documents by byte-level BPE and decodes them; returns counts and checksums.
+
+    ``ids_sha256`` is over the ids as little-endian unsigned 32-bit numbers, ``decoded_sha256``
+    over the decoded text's bytes.
+    """
+    with open(tokenizer_path(tokenizers, BYTE_RANKS_FILE), encoding="utf-8") as file:
+        encoder = ByteEncoder(file.read())
+    coded = encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), encoder)
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
+    return coded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +37,9 @@ def near_duplicate_groups(
     once, as one fingerprint, however many they are.
     """
 
-    @F.pandas_udf("bigint")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(simhash(texts.tolist(), shingle_words))
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array(simhash(texts, shingle_words))
 
     marked = checkpointed(documents.select("doc_id", fingerprint(F.col("text").cast("string")).alias("fp")))
     first = checkpointed(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from area_analytics.llm.words import text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Characters of text that are split at once; a longer text is split alone.
-BLOCK_CHARS = 4_000_000
+#: Bytes of text that are split at once; a longer text is split alone.
+BLOCK_BYTES = 4_000_000
 #: First character after the Latin letters, whose lower case is the same in all libraries.
 LATIN_END = 0x250
 
@@ -29,31 +29,88 @@ def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Encodes texts with a tokenizers file (given as its JSON text), without special tokens.
+class PartEncoder:
+    """Encodes texts part by part and remembers the ids of the parts met so far.
 
-    It is sent to the workers as text and loads the tokenizer there. At most
-    ``max_parts`` distinct parts are remembered at a time.
+    Subclasses say how texts fall into parts (empty ones have no ids) and how new parts are
+    encoded. At most about ``max_parts`` distinct parts are remembered at a time.
     """
 
-    def __init__(self, tokenizer_json: str, max_parts: int = 1_500_000):
-        self.tokenizer_json, self.max_parts = tokenizer_json, max_parts
+    max_parts = 1_500_000
+
+    def __init__(self) -> None:
         self._forget()
-        self.tokenizer = None
 
-    def __getstate__(self) -> dict:
-        return {"tokenizer_json": self.tokenizer_json, "max_parts": self.max_parts}
+    def split(self, texts: list[str]) -> pa.ListArray | pa.LargeListArray:
+        raise NotImplementedError
 
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(**state)
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], type=pa.large_string())
         self.starts = np.zeros(1024, dtype=np.int64)
         self.lengths = np.zeros(1024, dtype=np.int64)
         self.ids = np.zeros(4096, dtype=np.uint32)
         self.used = 0
 
+    def _learn(self, parts: list[str]) -> None:
+        encoded = self.encode_parts(parts)
+        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+        first, total = len(self.known), int(lengths.sum())
+        self.starts = _room(self.starts, first + len(parts))
+        self.lengths = _room(self.lengths, first + len(parts))
+        self.ids = _room(self.ids, self.used + total)
+        self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=total)
+        self.lengths[first : first + len(parts)] = lengths
+        self.starts[first : first + len(parts)] = self.used + np.cumsum(lengths) - lengths
+        self.used += total
+        self.known = pa.concat_arrays([self.known, pa.array(parts, type=pa.large_string())])
+
+    def encode_blocks(self, texts: Sequence[str | None] | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of texts as (number of ids of each text, all their ids); null is empty."""
+        for _, block in text_blocks(texts, BLOCK_BYTES):
+            parts = self.split(block)
+            counts = np.diff(parts.offsets.to_numpy())
+            coded = parts.flatten().dictionary_encode()
+            distinct = coded.dictionary
+            if len(self.known) > self.max_parts:
+                self._forget()
+            rows = pc.index_in(distinct, value_set=self.known)
+            if rows.null_count:
+                new = distinct.filter(rows.is_null()).to_numpy(zero_copy_only=False).tolist()
+                rows = pc.replace_with_mask(rows, rows.is_null(), pa.array(range(len(self.known), len(self.known) + len(new)), pa.int32()))
+                self._learn(new)
+            rows = rows.to_numpy()[coded.indices.to_numpy()]
+            lengths = self.lengths[rows]
+            ends = np.cumsum(lengths)
+            places = np.repeat(self.starts[rows] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))
+            text_ends = np.concatenate([[0], ends])[np.cumsum(counts)]
+            yield np.diff(text_ends, prepend=0), self.ids[places]
+
+    def encode(self, texts: Sequence[str | None] | pa.Array, end_id: int | None = None) -> Iterator[np.ndarray]:
+        """The ids of each text, each followed by ``end_id`` if one is given."""
+        for lengths, ids in self.encode_blocks(texts):
+            ends = np.cumsum(lengths)
+            if end_id is not None:
+                ids = np.insert(ids, ends, end_id)
+                ends += np.arange(1, len(ends) + 1)
+            yield from np.split(ids, ends[:-1])
+
+
+class TextEncoder(PartEncoder):
+    """Encodes texts with a tokenizers file (given as its JSON text), without special tokens.
+
+    It is sent to the workers as text and loads the tokenizer there.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self.tokenizer_json, self.tokenizer = tokenizer_json, None
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.tokenizer_json,)
+
     def _load(self) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
@@ -64,7 +121,7 @@ class TextEncoder:
         self.spelling = {i: letters.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, LATIN_END) if chr(i).isalpha()}
         probes = ["words", "été", "straße"]
         self.plain_words = False
-        usual = self._encode_parts(probes)
+        usual = self.encode_parts(probes)
         self.plain_words = usual == [self._encode_word(word) for word in probes]
 
     def _encode_word(self, word: str) -> list[int]:
@@ -72,7 +129,9 @@ class TextEncoder:
         seen = word if word.isascii() else word.translate(self.spelling)
         return [token.id for token in self.tokenizer.model.tokenize(seen)]
 
-    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        if self.tokenizer is None:
+            self._load()
         encoded: list[list[int] | None] = [None] * len(parts)
         if self.plain_words:
             for i, part in enumerate(parts):
@@ -83,63 +142,14 @@ class TextEncoder:
             encoded[i] = found.ids
         return encoded
 
-    def _learn(self, parts: list[str]) -> range:
-        if self.tokenizer is None:
-            self._load()
-        encoded = self._encode_parts(parts)
-        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        first, total = len(self.known), int(lengths.sum())
-        self.starts = _room(self.starts, first + len(parts))
-        self.lengths = _room(self.lengths, first + len(parts))
-        self.ids = _room(self.ids, self.used + total)
-        self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=total)
-        self.lengths[first : first + len(parts)] = lengths
-        self.starts[first : first + len(parts)] = self.used + np.cumsum(lengths) - lengths
-        self.used += total
-        rows = range(first, first + len(parts))
-        self.known.update(zip(parts, rows, strict=True))
-        return rows
-
-    def encode_blocks(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of texts as (number of ids of each text, all their ids); null is empty."""
-        for first, last in text_blocks(texts, BLOCK_CHARS):
-            parts = _split(texts[first:last])
-            counts = np.diff(parts.offsets.to_numpy())
-            coded = parts.flatten().dictionary_encode()
-            codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            if len(self.known) > self.max_parts:
-                self._forget()
-            rows = list(map(self.known.get, distinct))
-            if missing := [i for i, row in enumerate(rows) if row is None]:
-                learnt = self._learn([distinct[i] for i in missing])
-                for i, row in zip(missing, learnt, strict=True):
-                    rows[i] = row
-            rows = np.array(rows, dtype=np.int64)[codes]
-            lengths = self.lengths[rows]
-            ends = np.cumsum(lengths)
-            places = np.repeat(self.starts[rows] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))
-            text_ends = np.concatenate([[0], ends])[np.cumsum(counts)]
-            yield np.diff(text_ends, prepend=0), self.ids[places]
-
-    def encode(self, texts: Sequence[str | None], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, each followed by ``end_id``."""
-        encoded = []
-        for lengths, ids in self.encode_blocks(texts):
-            ends = np.cumsum(lengths)
-            marked = np.insert(ids, ends, end_id).astype(np.uint32)
-            encoded += np.split(marked, (ends + np.arange(1, len(ends) + 1))[:-1])
-        return encoded
-
+    def split(self, texts: list[str]) -> pa.LargeListArray:
+        """The parts of each text between spaces and line ends.
 
-def _split(texts: Sequence[str | None]) -> pa.LargeListArray:
-    """The parts of each text between spaces and line ends.
-
-    ASCII letters are lowered, and a full stop or comma that ends a word is a part of its
-    own. Neither changes the ids, but it leaves fewer distinct parts.
-    """
-    whole = pa.array([text or "" for text in texts], type=pa.large_string())
-    lines = pc.ascii_lower(pc.replace_substring(whole, "\n", " "))
-    return pc.split_pattern(pc.replace_substring_regex(lines, r"([a-z])([.,]) ", r"\1 \2 "), " ")
+        ASCII letters are lowered, and a full stop or comma that ends a word is a part of its
+        own. Neither changes the ids, but it leaves fewer distinct parts.
+        """
+        lines = pc.ascii_lower(pc.replace_substring(pa.array(texts, type=pa.large_string()), "\n", " "))
+        return pc.split_pattern(pc.replace_substring_regex(lines, r"([a-z])([.,]) ", r"\1 \2 "), " ")
 
 
 def _room(array: np.ndarray, size: int) -> np.ndarray:

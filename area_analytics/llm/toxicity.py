@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,26 +131,31 @@ class ToxicityScorer:
 
     def __init__(self, model: ToxicityModel):
         self.model = model
-        self.responses = WordCache(model.word_responses)
-        self.languages = WordCache(model.languages.word_scores)
+        self.cache = WordCache(self._describe)
 
-    def logits(self, texts: Sequence[str | None]) -> tuple[np.ndarray, list[str]]:
+    def _describe(self, words: list[str]) -> np.ndarray:
+        """A word's language scores, and 1 if the network knows it."""
+        meant = self.model.embedding[word_buckets(words)].any(axis=(1, 2))
+        return np.column_stack([self.model.languages.word_scores(words), meant]).astype(np.float32)
+
+    def logits(self, texts: Sequence[str | None] | pa.Array) -> tuple[np.ndarray, list[str]]:
         """The network's output and the language of each text, ``""`` if it has no words."""
         logits, names = np.zeros(len(texts)), []
         for block in word_blocks(texts):
-            responses = self.responses.rows(block.distinct)
-            meant = responses.any(axis=1)
-            responses = np.vstack([responses, np.zeros((1, responses.shape[1]), dtype=np.float32)])
+            described = self.cache.rows(block.distinct)
+            meant = described[:, -1] > 0
+            responses = np.zeros((len(meant) + 1, FILTERS * sum(WIDTHS)), dtype=np.float32)
+            responses[:-1][meant] = self.model.word_responses([block.distinct[i] for i in np.flatnonzero(meant)])
             near = _near(meant[block.codes]) | _first_words(block.counts)
             counts = sums_by_text(near[:, None], block.counts)[:, 0].astype(np.int64)
             top = _strongest(responses, block.codes[near], counts, self.model.filter_bias)
             logits[block.first : block.last] = top @ self.model.output + self.model.bias
-            sums = sums_by_text(self.languages.rows(block.distinct)[block.codes], block.counts)
+            sums = sums_by_text(described[block.codes, :-1], block.counts)
             best, _ = choose_language(sums, block.counts)
             names += ["" if i < 0 else self.model.languages.languages[i] for i in best]
         return logits, names
 
-    def scores(self, texts: Sequence[str | None]) -> np.ndarray:
+    def scores(self, texts: Sequence[str | None] | pa.Array) -> np.ndarray:
         """Between 0 and 1; ``THRESHOLD`` or more where the language's threshold is reached."""
         logits, names = self.logits(texts)
         usual = self.model.thresholds.get("", 0.0)
@@ -169,9 +174,12 @@ def train(texts: Sequence[str], toxic: Sequence[int], languages: LanguageModel,
     if not 0 < wanted.sum() < len(wanted):
         model.output[:], model.bias = 0, -3.0
         return model
-    blocks = list(word_blocks(texts, max_chars=1 << 62))
-    buckets = np.vstack([word_buckets(blocks[0].distinct), np.zeros((1, ROWS_PER_WORD), dtype=np.int32)])
-    documents = np.split(blocks[0].codes, np.cumsum(blocks[0].counts)[:-1])
+    numbers: dict[str, int] = {}
+    documents: list[np.ndarray] = []
+    for block in word_blocks(texts):
+        known = np.array([numbers.setdefault(word, len(numbers)) for word in block.distinct], dtype=np.int32)
+        documents += np.split(known[block.codes], np.cumsum(block.counts)[:-1])
+    buckets = np.vstack([word_buckets(list(numbers)), np.zeros((1, ROWS_PER_WORD), dtype=np.int32)])
     telling = _telling_rows(buckets, documents, wanted)
     meant = telling[buckets].any(axis=1)
     documents = [codes[_near(meant[codes])] for codes in documents]
@@ -313,8 +321,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     scorer = documents.sparkSession.sparkContext.broadcast(ToxicityScorer(model))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(scorer.value.scores(texts.tolist()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(scorer.value.scores(texts))
 
     return documents.withColumn("toxicity", score(F.col("text").cast("string")))

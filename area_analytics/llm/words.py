@@ -9,10 +9,12 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-#: Characters of text whose words are held at once; a longer text is held alone.
-BLOCK_CHARS = 2_000_000
+#: Bytes of text whose words are held at once; a longer text is held alone.
+BLOCK_BYTES = 2_000_000
 
 
 @dataclass
@@ -26,28 +28,31 @@ class WordBlock:
     distinct: list[str]
 
 
-def text_blocks(texts: Sequence[str | None], max_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
-    """Runs of texts that hold at most ``max_chars`` together, or one longer text."""
+def text_blocks(texts: Sequence[str | None] | pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts that hold at most ``max_bytes`` together, or one longer text.
+
+    Each comes with the place of its first text; nulls become empty. Only one run at a time
+    exists as Python strings.
+    """
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, type=pa.large_string())
+    sizes = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
     first = size = 0
-    for i, text in enumerate(texts):
-        length = len(text or "")
-        if i > first and size + length > max_chars:
-            yield first, i
+    for i, length in enumerate([*sizes.tolist(), max_bytes + 1]):
+        if i > first and size + length > max_bytes:
+            yield first, [text or "" for text in column.slice(first, i - first).to_numpy(zero_copy_only=False).tolist()]
             first, size = i, 0
         size += length
-    if first < len(texts):
-        yield first, len(texts)
 
 
-def word_blocks(texts: Sequence[str | None], max_chars: int = BLOCK_CHARS) -> Iterator[WordBlock]:
+def word_blocks(texts: Sequence[str | None] | pa.Array) -> Iterator[WordBlock]:
     """The lower-cased runs of letters of whole texts; null is a text without words."""
-    for first, last in text_blocks(texts, max_chars):
-        words = [_LETTERS.findall((text or "").lower()) for text in texts[first:last]]
+    for first, block in text_blocks(texts):
+        words = [_LETTERS.findall(text.lower()) for text in block]
         counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         flat = np.empty(int(counts.sum()), dtype=object)
         flat[:] = list(chain.from_iterable(words))
         codes, distinct = pd.factorize(flat)
-        yield WordBlock(first, last, counts, codes, list(distinct))
+        yield WordBlock(first, first + len(block), counts, codes, list(distinct))
 
 
 class WordCache:
@@ -57,7 +62,7 @@ class WordCache:
     ``max_words``, so that it stays small however many distinct words there are.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], max_words: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], max_words: int = 200_000):
         self.compute, self.max_words = compute, max_words
         self.known: dict[str, int] = {}
         self.table: np.ndarray | None = None
