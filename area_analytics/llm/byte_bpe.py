@@ -30,7 +30,7 @@ _SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x
 _VISIBLE = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
 _CUT = "\x00"
 #: Deterministic states kept at a time.
-MAX_STATES = 200_000
+MAX_STATES = 80_000
 #: Ids that are decoded at a time.
 DECODED_TOGETHER = 4096
 
@@ -59,15 +59,14 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        self.branches: dict[tuple[int, int], int] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.branches: dict[int, int] = {}
         self.ends: dict[int, int] = {}
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                node = self.branches.setdefault((node, byte), len(self.branches) + 1)
+                node = self.branches.setdefault(node << 8 | byte, len(self.branches) + 1)
             self.ends[node] = rank
-        self.reachable: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
@@ -96,7 +95,7 @@ class MergeTransducer:
         """Builds the step from ``state`` on ``byte``: the next state and the ids it settles."""
         guesses: list[Guess] = []
         for node, last, pending in self.states[state]:
-            node = self.branches.get((node, byte), -1)
+            node = self.branches.get(node << 8 | byte, -1)
             if node < 0:
                 continue
             guesses.append((node, last, pending))
@@ -113,11 +112,11 @@ class MergeTransducer:
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether merging keeps ``last`` and ``token`` as they are, side by side."""
-        found = self.neighbours.get((last, token))
+        found = self.neighbours.get(last << 32 | token)
         if found is None:
             ids = [token] if last < 0 else [last, token]
             found = merge(b"".join(self.tokens[i] for i in ids), self.ranks) == ids
-            self.neighbours[last, token] = found
+            self.neighbours[last << 32 | token] = found
         return found
 
 

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from area_analytics.llm.byte_bpe import ByteEncoder, encode_and_decode
+from area_analytics.llm.exact_topk import exact_top_k
+from area_analytics.llm.hash_forest import nearest_by_forest
 from area_analytics.llm.language_id import fit_language_model, identify_languages
+from area_analytics.llm.license_scan import find_licenses
 from area_analytics.llm.packing import pack_pieces, token_pieces
 from area_analytics.llm.secret_scan import PATTERNS, RANDOM_KIND, find_secrets, fit_ratios, labelled_strings
 from area_analytics.llm.simhash_dedup import near_duplicate_groups
 from area_analytics.llm.token_files import read_token_files, write_token_files
 from area_analytics.llm.tokenize import TextEncoder, tokenizer_path
 from area_analytics.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
+from area_analytics.llm.vectors import is_query, usable_vectors
 from area_analytics.workspace import fresh_folder
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -119,3 +123,21 @@ def document_byte_tokens(spark: SparkSession, folder: str, tokenizers: str | Non
     coded = encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), encoder)
     n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
     return coded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others, by integer products."""
+    vectors = usable_vectors(_table(spark, folder, "embeddings"))
+    return exact_top_k(vectors.where(is_query(F.col("vec_id"))), vectors, k=20)
+
+
+def approximate_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest of every twentieth embedding among all others, by inner product."""
+    vectors = usable_vectors(_table(spark, folder, "embeddings"))
+    nonzero = vectors.where(F.exists("vector", lambda x: x != 0))
+    return nearest_by_forest(nonzero.where(is_query(F.col("vec_id"))), nonzero, k=20)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in the documents, one row for each document and license."""
+    return find_licenses(_table(spark, folder, "documents"))

@@ -19,7 +19,7 @@ from area_analytics.llm.words import text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Bytes of text that are split at once; a longer text is split alone.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 #: First character after the Latin letters, whose lower case is the same in all libraries.
 LATIN_END = 0x250
 
@@ -36,7 +36,7 @@ class PartEncoder:
     encoded. At most about ``max_parts`` distinct parts are remembered at a time.
     """
 
-    max_parts = 1_500_000
+    max_parts = 800_000
 
     def __init__(self) -> None:
         self._forget()

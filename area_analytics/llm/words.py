@@ -42,6 +42,8 @@ def text_blocks(texts: Sequence[str | None] | pa.Array, max_bytes: int = BLOCK_B
             yield first, [text or "" for text in column.slice(first, i - first).to_numpy(zero_copy_only=False).tolist()]
             first, size = i, 0
         size += length
+    # Workers stay alive between tasks; what they don't use now goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def word_blocks(texts: Sequence[str | None] | pa.Array) -> Iterator[WordBlock]:
@@ -62,7 +64,7 @@ class WordCache:
     ``max_words``, so that it stays small however many distinct words there are.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], max_words: int = 200_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], max_words: int = 120_000):
         self.compute, self.max_words = compute, max_words
         self.known: dict[str, int] = {}
         self.table: np.ndarray | None = None
