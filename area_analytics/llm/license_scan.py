@@ -61,11 +61,12 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None) -
     windows = hits.select("doc_id", "words", F.explode(F.expr(starts)).alias("window"))
     last = f"least(window.first + window.n - 1, size(words) - {SHINGLE_WORDS - 1})"
     shingles = F.expr(f"array_distinct(transform(sequence(window.first, {last}), i -> {_SHINGLE}))")
-    windows = windows.select("doc_id", F.col("window.first").alias("first"), shingles.alias("shingles"))
+    windows = windows.select("doc_id", F.col("window.first").alias("first"), F.col("window.n").alias("n"), shingles.alias("shingles"))
 
     # The templates are a short list given by the caller.
-    banded = templates.select("license", F.col("shingles").alias("wanted"), F.explode(F.expr(_BANDS)).alias("key"))
-    found = windows.select("doc_id", "first", "shingles", F.explode(F.expr(_BANDS)).alias("key")).join(F.broadcast(banded), "key")
+    banded = templates.select("license", F.size("shingles").alias("n"), F.col("shingles").alias("wanted"), F.explode(F.expr(_BANDS)).alias("key"))
+    found = windows.select("doc_id", "first", "n", "shingles", F.explode(F.expr(_BANDS)).alias("key"))
+    found = found.join(F.broadcast(banded), ["n", "key"])
     containment = F.expr("size(array_intersect(wanted, shingles)) / size(wanted)")
     matches = found.select("doc_id", "license", "first", containment.alias("containment")).where(f"containment >= {LEAST_CONTAINMENT}")
     best = F.max(F.struct("containment", (-F.col("first")).alias("place"))).alias("best")

@@ -114,9 +114,10 @@ def find_secrets(documents: DataFrame, ratios: list[int], least_ratio: int = LEA
     Places count characters (code points) from 0, ``end`` exclusive; ``rank`` numbers the
     kinds as listed. Matches of one kind don't overlap; those of different kinds may, but
     a run found by the Markov models is left out where a pattern has found something.
-    Null and empty texts have an empty array.
+    Null and empty texts have an empty array. A column named ``secrets`` is replaced.
     """
     size = len(ALPHABET) + 1
+    documents = documents.drop("secrets")
     kinds = [*(rule.kind for rule in PATTERNS), RANDOM_KIND]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     work = documents.select(F.struct(*documents.columns).alias("row"), text.alias("text"))
