@@ -27,7 +27,7 @@ from area_analytics.operators import filters, ml
 from area_analytics.plans import complaints, inspections, model
 from area_analytics.plans.complaints import COMPLAINT_FIELDS, COMPLAINT_WIDTH, HEADER_PREFIX
 from area_analytics.plans.inspections import BOROUGHS, CRITICAL_FLAGS, GRADE_CODES, MIN_WIDTH
-from area_analytics.sources import sinks
+from area_analytics.sources import sinks, tables
 from area_analytics.sources.tables import StudyTables
 from area_analytics.workspace import fresh_folder
 
@@ -232,9 +232,9 @@ def ml_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched rows written as one sorted comma-joined file; its lines read back."""
+    """Enriched rows written as sorted comma-joined part files; their lines read back."""
     path = fresh_folder(spark, "enriched-delimited")
-    sinks.write_delimited(study.enrich_inspections(spark, folder), path, single_file=True)
+    sinks.write_delimited(study.enrich_inspections(spark, folder), path, ordered=True)
     return spark.read.text(path)
 
 
@@ -250,3 +250,14 @@ def sink_report(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "study-report-text")
     sinks.write_report(model.study_report(model.materialise(study.zip_analysis(spark, folder))), path)
     return spark.read.text(path)
+
+
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw complaint lines written as text files and scanned by the text reader.
+
+    A line ends at a line feed, a carriage return or both, so a trailing carriage return
+    does not survive.
+    """
+    path = fresh_folder(spark, "complaint-text")
+    tables.read_table(spark, folder, tables.COMPLAINT_LINES).select("value").write.text(path)
+    return tables.read_lines(spark, path)

@@ -151,14 +151,14 @@ def unknown_zips(clean_complaints: DataFrame, enriched: DataFrame, zip_areas: Da
 def zip_borough_conflicts(enriched: DataFrame, zip_areas: DataFrame) -> DataFrame:
     """ZIPs whose inspection rows name a borough other than the lookup's, with counts.
 
-    The lookup is a fixed, small table (one row per ZIP code), so the join is a
-    map-side broadcast chosen by the planner's size check; only the per-ZIP result of
-    the mismatching rows is shuffled, with partial counts and sets.
+    Rows are counted by ZIP and borough before the lookup is joined, so a ZIP with many
+    rows meets it as a few counts.
     """
     lookup = zip_areas.select("zip", F.col("borough").alias("expected"))
     rows = enriched.select(ty.to_zip("zip", strip=False).alias("zip"), "borough").filter(F.col("borough") != "")
-    mismatched = rows.join(lookup, on="zip", how="inner").filter(F.col("borough") != F.col("expected"))
+    counted = rows.groupBy("zip", "borough").agg(F.count(F.lit(1)).alias("n"))
+    mismatched = counted.join(lookup, on="zip", how="inner").filter(F.col("borough") != F.col("expected"))
     return mismatched.groupBy("zip", "expected").agg(
-        F.count(F.lit(1)).alias("mismatched"),
+        F.sum("n").alias("mismatched"),
         F.array_sort(F.collect_set("borough")).alias("found"),
     )

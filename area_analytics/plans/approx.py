@@ -1,10 +1,8 @@
 """Cheap approximate versions of the complaint and score profiles for very large inputs.
 
 The exact complaint counts need a shuffle of every distinct five-field tuple. The
-approximations below avoid or shrink it: the distinct-ZIP estimate and the medians
-aggregate mergeable sketches on the map side (HyperLogLog++ registers, quantile
-summaries), and the top ZIPs are counted exactly on a hash sample of the tuples whose
-size follows from the error budget, so skewed ZIPs never concentrate in one task.
+approximations below avoid it: they aggregate mergeable sketches on the map side
+(distinct counts and quantile summaries), so skewed ZIPs never concentrate in one task.
 """
 
 from __future__ import annotations
@@ -18,9 +16,9 @@ from area_analytics.plans.inspections import typed_scores
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
-# Approximate top ZIPs: error budget as a share of all distinct tuples, and its confidence.
-TOP_REL_ERROR = 0.01
-TOP_SIGMAS = 4.0
+# Registers (as a power of two) of the sketch that counts a ZIP's distinct complaints: a
+# standard error of about 0.2 percent.
+TOP_SKETCH_BITS = 17
 # Rank accuracy of the quantile summaries: rank error at most size / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -35,34 +33,15 @@ def approx_complaint_distinct_zips(lines: DataFrame, rsd: float = DISTINCT_RSD)
     return zips.agg(F.approx_count_distinct("zip", rsd).cast("bigint").alias("n_estimate"))
 
 
-def sample_modulus(total_estimate: float, rel_error: float = TOP_REL_ERROR, sigmas: float = TOP_SIGMAS) -> int:
-    """Largest hash-sampling modulus whose error stays within ``rel_error`` of the total.
-
-    Keeping tuples whose hash is 0 modulo ``m`` and scaling counts by ``m`` estimates a
-    group of ``n`` distinct tuples with standard deviation about ``sqrt(n * m)``; with
-    ``n`` at most the total ``t``, ``sigmas * sqrt(t * m) <= rel_error * t`` gives
-    ``m <= rel_error^2 * t / sigmas^2``. Small inputs get ``m = 1``: exact counts (up to
-    64-bit hash collisions).
-    """
-    return max(1, int(rel_error * rel_error * total_estimate / (sigmas * sigmas)))
-
-
 def approx_top_complaint_zips(lines: DataFrame, k: int = 10) -> DataFrame:
     """Approximate top ``k`` ZIPs by distinct clean complaints: ``rank, zip, est_count``.
 
-    Distinct sampling: every line gets a 64-bit hash of its five fields, so all copies
-    of a tuple share one hash and are kept or dropped together. One cheap pass (a single
-    HyperLogLog sketch, no shuffle) estimates the number of distinct tuples, which fixes
-    the sampling modulus from the error budget; the exact per-ZIP dedup then runs on the
-    sampled tuples only, and counts are scaled back up.
+    One sketch per ZIP counts the distinct hashes of the five fields. Tasks merge their
+    sketches, so neither lines nor tuples are shuffled, whatever the size of the input.
     """
-    tuples = kept_complaint_lines(lines).select(
-        ty.to_zip("zip").alias("zip"), F.xxhash64(*COMPLAINT_FIELDS).alias("h")
-    )
-    total = tuples.agg(F.approx_count_distinct("h", DISTINCT_RSD)).first()[0] or 0
-    m = sample_modulus(total * (1 - 3 * DISTINCT_RSD))
-    sampled = tuples.filter(F.col("zip").isNotNull() & (F.pmod(F.col("h"), F.lit(m)) == 0))
-    per_zip = sampled.distinct().groupBy("zip").agg((F.count(F.lit(1)) * m).cast("bigint").alias("est_count"))
+    tuples = kept_complaint_lines(lines).select(ty.to_zip("zip").alias("zip"), F.xxhash64(*COMPLAINT_FIELDS).alias("h"))
+    sketches = tuples.filter(F.col("zip").isNotNull()).groupBy("zip").agg(F.hll_sketch_agg("h", TOP_SKETCH_BITS).alias("s"))
+    per_zip = sketches.select("zip", F.hll_sketch_estimate("s").cast("bigint").alias("est_count"))
     order = [F.desc("est_count"), F.asc("zip")]
     top = per_zip.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "zip", "est_count")

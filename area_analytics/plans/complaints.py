@@ -162,11 +162,12 @@ def complaint_rejects(lines: DataFrame, with_value: bool = False) -> DataFrame:
 def complaint_key_versions(lines: DataFrame) -> DataFrame:
     """Complaint keys found on two or more data lines, with distinct versions and files.
 
-    A version is the line text without one trailing carriage return.
+    A version is the line text without one trailing carriage return; its digest stands for
+    it, so that no text is shuffled.
     """
     data = lines.filter(is_data_line()).select(
         F.substring_index("value", ",", 1).alias("unique_key"),
-        F.regexp_replace("value", r"\r\z", "").alias("version"),
+        F.unhex(F.sha2(F.regexp_replace("value", r"\r\z", ""), 256)).alias("version"),
         "file_name",
     )
     return (

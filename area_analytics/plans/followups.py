@@ -27,9 +27,12 @@ def complaint_resolution_days(current: DataFrame) -> DataFrame:
 
     ``current`` holds one current version per complaint key. Complaints still open, or
     closed before they were created, are left out. The mean is rounded half-up to two
-    decimals on whole seconds; the median is a quantile summary, merged across tasks.
+    decimals on whole seconds; the median is a quantile summary, merged across tasks. Days
+    are those of the calendar and clock, whatever the session's time zone does between.
     """
-    seconds = F.unix_seconds("closed_at") - F.unix_seconds("created_at")
+    of_day = {name: F.hour(name) * 3600 + F.minute(name) * 60 + F.second(name) for name in ("closed_at", "created_at")}
+    days = F.datediff("closed_at", "created_at").cast("bigint")
+    seconds = days * SECONDS_PER_DAY + of_day["closed_at"] - of_day["created_at"]
     closed = current.filter(F.col("closed_at").isNotNull() & F.col("created_at").isNotNull() & (seconds >= 0))
     return (
         closed.select(ty.to_zip("incident_zip").alias("zip"), seconds.alias("seconds"))

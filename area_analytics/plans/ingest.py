@@ -224,9 +224,9 @@ TYPED, QUARANTINED = "typed", "quarantined"
 def _write_both(parsed: DataFrame, columns: list[str], root: str) -> None:
     """One pass over the parsed lines writes the typed rows and the quarantine.
 
-    Rows land under ``outcome=typed`` or ``outcome=quarantined``, then one folder per
-    export file. Dynamic partition overwrite replaces exactly the partitions a run
-    writes, so re-ingesting a file replaces its rows instead of adding them.
+    Both land in one folder per export file, told apart by ``outcome``. Dynamic partition
+    overwrite replaces the folders of the files in a run, so re-ingesting a corrected file
+    leaves neither old rows nor old quarantined lines of it.
     """
     outcome = F.when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINED))
     rows = parsed.select(
@@ -238,19 +238,11 @@ def _write_both(parsed: DataFrame, columns: list[str], root: str) -> None:
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "file_name")
+        .partitionBy("file_name")
         .parquet(root)
     )
 
 
-def typed_path(root: str) -> str:
-    return f"{root.rstrip('/')}/outcome={TYPED}"
-
-
-def quarantine_path(root: str) -> str:
-    return f"{root.rstrip('/')}/outcome={QUARANTINED}"
-
-
 def ingest_complaints_job(lines: DataFrame, root: str) -> None:
     """Write typed complaints and quarantined lines under ``root`` in one pass."""
     _write_both(parse_complaint_exports(lines), COMPLAINT_SCHEMA.fieldNames(), root)
@@ -265,10 +257,12 @@ def read_ingested(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     """The typed table written by an ingest job, with its declared schema, columns in order."""
     extra = [] if "file_name" in schema.fieldNames() else [T.StructField("file_name", T.StringType())]
     full = T.StructType(list(schema.fields) + extra)
-    return spark.read.schema(full).parquet(typed_path(root)).select(*schema.fieldNames())
+    full = full.add("outcome", T.StringType())
+    return spark.read.schema(full).parquet(root).filter(F.col("outcome") == TYPED).select(*schema.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined lines written by an ingest job: ``line_id, file_name, value``."""
-    schema = "line_id bigint, value string, file_name string"
-    return spark.read.schema(schema).parquet(quarantine_path(root)).select("line_id", "file_name", "value")
+    schema = "line_id bigint, value string, outcome string, file_name string"
+    rows = spark.read.schema(schema).parquet(root).filter(F.col("outcome") == QUARANTINED)
+    return rows.select("line_id", "file_name", "value")

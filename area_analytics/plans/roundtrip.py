@@ -1,8 +1,8 @@
 """Written extracts of the clean tables, read back with declared schemas.
 
 These are the hand-off formats of the cleaning: a headed CSV folder of clean complaints
-(one file per partition, header in each) and one sorted, headerless CSV file of the
-enriched inspections. Reading them back checks that the written form carries the data.
+(one file per partition, header in each) and a folder of sorted, headerless CSV files of
+the enriched inspections. Reading them back checks that the written form carries the data.
 """
 
 from __future__ import annotations
@@ -40,10 +40,10 @@ def read_clean_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_enriched_csv(enriched: DataFrame, path: str) -> None:
-    """One headerless CSV file, rows sorted ascending by all nine columns."""
-    write_csv(enriched.select(*ENRICHED_COLUMNS), path, single_file=True, sort_by=ENRICHED_COLUMNS)
+    """Headerless CSV part files, rows sorted ascending by all nine columns through all parts."""
+    write_csv(enriched.select(*ENRICHED_COLUMNS), path, sort_by=ENRICHED_COLUMNS)
 
 
 def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the file back with the nine-column schema; empty text reads as null."""
+    """Read the files back with the nine-column schema; empty text reads as null."""
     return read_csv(spark, path, ENRICHED_CSV_SCHEMA, header=False)

@@ -2,8 +2,8 @@
 
 All writers go through Spark's output committer, so a lost executor's partial files never
 become visible and a retried job leaves one copy. A single output file is produced only
-where the format demands it (sorted extracts, the four-line report); everything else is
-written in parallel, one file per partition.
+for small results (counts by key, the four-line report); everything else is written in
+parallel, one file per partition.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from area_analytics.workspace import checkpointed
 
 
 def _sorted_single(df: DataFrame, sort_by: Sequence[str] | None) -> DataFrame:
-    # The global sort runs in parallel over range partitions and is stored reliably;
-    # the single writer then only streams the sorted ranges, in order, into one file,
-    # instead of sorting everything itself.
+    # For results with a row for each key at most. The sort runs in parallel and is stored
+    # reliably; the single writer then only streams the sorted ranges into one file.
     if sort_by:
         df = checkpointed(df.orderBy(*sort_by))
     return df.coalesce(1)
@@ -31,22 +30,20 @@ def write_csv(
     df: DataFrame,
     path: str,
     header: bool | Sequence[str] = False,
-    single_file: bool = False,
     sort_by: Sequence[str] | None = None,
     mode: str = "errorifexists",
 ) -> None:
     """CSV with RFC 4180 quoting. ``header`` may be a list of header names to use.
 
+    With ``sort_by``, the part files hold the sorted rows in the order of their names.
     Values are written exactly (the CSV writer would otherwise trim surrounding white
     space); empty strings and nulls are both written as empty fields.
     """
     if not isinstance(header, bool):
         df = df.toDF(*header)
         header = True
-    if single_file:
-        df = _sorted_single(df, sort_by)
-    elif sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+    if sort_by:
+        df = df.orderBy(*sort_by)
     (
         df.write.mode(mode)
         .options(**CSV_QUOTING)
@@ -71,11 +68,13 @@ def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     return df.select(join_fields([F.col(c).cast("string") for c in df.columns], sep).alias("value"))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Headerless ``sep``-joined text, one row per line, blank positions kept."""
-    sort_by = df.columns if single_file else None
-    if single_file:
-        df = _sorted_single(df, sort_by)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", ordered: bool = False, mode: str = "errorifexists") -> None:
+    """Headerless ``sep``-joined text, one row per line, blank positions kept.
+
+    ``ordered`` sorts by all columns, through the part files in the order of their names.
+    """
+    if ordered:
+        df = df.orderBy(*df.columns)
     delimited_lines(df, sep).write.mode(mode).text(path)
 
 

@@ -40,8 +40,11 @@ def folder(table_root: str, kind: str, batch_id: int) -> str:
 
 
 def _reduced(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame | None:
-    """Newest base and the deltas after it (up to batch ``upto``), reduced per key."""
-    bases = [b for b in committed(spark, table_root, BASE) if upto is None or b <= upto]
+    """Newest base and the deltas after it (up to batch ``upto``), reduced per key.
+
+    A compaction never reads its own base, which it may be writing a second time.
+    """
+    bases = [b for b in committed(spark, table_root, BASE) if upto is None or b < upto]
     start = bases[-1] if bases else -1
     deltas = [d for d in committed(spark, table_root, DELTA) if d > start and (upto is None or d <= upto)]
     paths = ([folder(table_root, BASE, start)] if bases else []) + [folder(table_root, DELTA, d) for d in deltas]

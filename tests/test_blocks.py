@@ -33,6 +33,7 @@ CASES = {
     "strip_edges": (blocks.strip_edges_block, blocks_sql.STRIP_EDGES_SQL),
     "array_to_columns": (blocks.array_to_columns_block, blocks_sql.ARRAY_TO_COLUMNS_SQL),
     "cast_int": (blocks.cast_int, blocks_sql.CAST_INT_SQL),
+    "scan_text_lines": (blocks.scan_text_lines, blocks_sql.SCAN_TEXT_LINES_SQL),
     "sink_delimited": (blocks.sink_delimited, blocks_sql.SINK_DELIMITED_SQL),
     "sink_key_count": (blocks.sink_key_count, blocks_sql.SINK_KEY_COUNT_SQL),
 }

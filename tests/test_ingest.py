@@ -223,3 +223,27 @@ def test_score_trend_matches_brute_force(spark, data_root):
         want.append((rid, day, score, p, None if p is None else score - p))
         prev[rid] = score
     assert rows_of(study.restaurant_score_trend(spark, folder).collect()) == rows_of(want)
+
+
+def header_and(values):
+    header = complaint_values()[0]
+    assert header.startswith("Unique Key")
+    return [header, *values]
+
+
+def test_export_without_a_typed_or_a_bad_line(spark, scratch):
+    for name, values in (("header", header_and([])), ("malformed", header_and(["one,two", "three"]))):
+        root = f"{scratch}/{name}"
+        ingest.ingest_complaints_job(line_table(spark, values), root)
+        typed = ingest.read_ingested(spark, root, ingest.COMPLAINT_SCHEMA)
+        assert typed.columns == ingest.COMPLAINT_SCHEMA.fieldNames() and typed.count() == 0
+        assert ingest.read_quarantine(spark, root).count() == len(values) - 1
+
+
+def test_corrected_export_leaves_no_old_rows(spark, scratch):
+    good = next(v for v in complaint_values() if len(next(csv.reader([v]), [])) == 38 and not v.startswith("Unique Key"))
+    ingest.ingest_complaints_job(line_table(spark, header_and([good, "bad,line"])), f"{scratch}/t")
+    assert ingest.read_quarantine(spark, f"{scratch}/t").count() == 1
+    ingest.ingest_complaints_job(line_table(spark, header_and([good, good])), f"{scratch}/t")
+    assert ingest.read_quarantine(spark, f"{scratch}/t").count() == 0
+    assert ingest.read_ingested(spark, f"{scratch}/t", ingest.COMPLAINT_SCHEMA).count() == 2
