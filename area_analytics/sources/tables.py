@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,6 +39,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_exports(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The line table ``<folder>/<name>.parquet`` or, without one, the text files in ``<folder>/<name>``.
+
+    Text files give only ``value``, which is enough for cleaning, counts, analysis and the
+    study report; reports that name single lines need a line table.
+    """
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_lines(spark, f"{folder.rstrip('/')}/{name}")
+
+
 @dataclass(frozen=True)
 class StudyTables:
     """The three inputs of the study, read from one folder."""
@@ -47,11 +62,11 @@ class StudyTables:
 
     @property
     def complaint_lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, COMPLAINT_LINES)
+        return read_exports(self.spark, self.folder, COMPLAINT_LINES)
 
     @property
     def inspection_lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, INSPECTION_LINES)
+        return read_exports(self.spark, self.folder, INSPECTION_LINES)
 
     @property
     def zip_areas(self) -> DataFrame:
