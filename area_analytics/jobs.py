@@ -144,14 +144,15 @@ def zip_analysis_job(spark: SparkSession, source: str, out: str) -> None:
 
 
 def study_report_job(spark: SparkSession, source: str, out: str) -> None:
-    """From raw exports to the four-line report, with the fitted model saved beside it."""
+    """From raw exports to the four-line report, with the fitted model, if any, saved beside it."""
     t = StudyTables(spark, source)
     counts = complaints.complaint_counts_by_zip(complaints.clean_complaints(t.complaint_lines))
     scorecard = analysis.zip_scorecard(inspections.enrich_inspections(t.inspection_lines))
     table = model.materialise(analysis.zip_analysis(counts, scorecard))
     table.write.parquet(f"{out}/zip_analysis")
     fitted = model.fit_zip_classifier(table)
-    fitted[0].write().save(f"{out}/model")
+    if fitted[0] is not None:
+        fitted[0].write().save(f"{out}/model")
     sinks.write_report(model.study_report(table, fitted), f"{out}/report")
 
 

@@ -33,25 +33,30 @@ def zip_train_test_split(analysis: DataFrame) -> DataFrame:
 
 
 def fit_zip_classifier(analysis: DataFrame, features=tuple(LEAKY_FEATURES)):
-    """Fit on the training ZIPs; returns (model, test rows as ``zip, label, features``)."""
+    """Fit on the training ZIPs; returns (model, test rows as ``zip, label, features``).
+
+    The model is None if there is no ZIP to train on.
+    """
     data = ml.assemble(analysis, list(features), LABEL, keep=["zip"]).withColumn("is_train", ml.is_train("zip"))
     train = data.filter("is_train").select("label", "features").persist()
     try:
-        model = ml.fit_classifier(train)
+        model = None if train.isEmpty() else ml.fit_classifier(train)
     finally:
         train.unpersist()
     return model, data.filter(~F.col("is_train")).select("zip", "label", "features")
 
 
 def classify(model, test: DataFrame) -> DataFrame:
-    """``zip, label, prediction`` for the held-out ZIPs."""
+    """``zip, label, prediction`` for the held-out ZIPs; without a model, predictions are null."""
+    if model is None:
+        return test.select("zip", "label", F.lit(None).cast("double").alias("prediction"))
     return ml.predict(model, test).select("zip", "label", F.col("prediction").cast("double").alias("prediction"))
 
 
 def zip_grade_classifier(analysis: DataFrame, model_path: str | None = None, features=tuple(LEAKY_FEATURES)) -> DataFrame:
     """Fit, optionally save the model, and predict the test ZIPs."""
     model, test = fit_zip_classifier(analysis, features)
-    if model_path:
+    if model_path and model is not None:
         model.write().overwrite().save(model_path)
     return classify(model, test)
 
