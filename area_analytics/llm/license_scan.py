@@ -1,11 +1,10 @@
 """License notices in whole texts, in DataFrame and SQL expressions alone.
 
-Texts are read as shingles of five words. Windows as long as a template slide over the
-places that share a shingle with one (no other window could match), and the MinHash values
-of a window retrieve the templates that it resembles. With ``BANDS`` values of one row
-each, a window that holds four fifths of a template's shingles is retrieved with a
-probability above 0.9999999. What is retrieved is then verified: the share of the
-template's shingles that the window really holds.
+Texts are read as shingles of five words. An index of the templates' shingles finds every
+place that shares one with a template; from each such place, a window as long as the
+template is compared with it: the share of the template's shingles that the window holds.
+Licenses that differ by a version or a clause have similar wordings, so a window counts
+only for the license whose wording it holds most of.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from area_analytics.llm.license_texts import WORDINGS
+
 #: Usual one-line notices of public licenses.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -24,51 +25,65 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 SHINGLE_WORDS = 5
-BANDS = 16
 LEAST_CONTAINMENT = 0.8
+#: Places that one row carries on, so that texts full of notices stay in small rows.
+PLACES_TOGETHER = 100
 
 _WORDS = r"regexp_extract_all(lower(cast(text AS string)), '[\\p{L}\\p{N}]+(?:[.-][\\p{L}\\p{N}]+)*', 0)"
 _SHINGLE = "xxhash64(" + ", ".join(f"element_at(words, i + {j})" for j in range(SHINGLE_WORDS)) + ")"
 _PLACES = f"if(size(words) < {SHINGLE_WORDS}, cast(array() AS array<int>), sequence(1, size(words) - {SHINGLE_WORDS - 1}))"
-_BANDS = f"transform(sequence(1, {BANDS}), band -> struct(band, array_min(transform(shingles, s -> xxhash64(s, band))) AS value))"
 
 
 def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """``doc_id, license, containment, word``: notices that the documents' texts hold.
 
     One row for each document and license found, with the best match's share of the
-    template's shingles (0.8 to 1) and the first word (from 0) of the first such window.
+    template's shingles (0.8 to 1) and the word (from 0) where the first such match begins.
     Documents without a notice, null and empty texts give no row. Templates need at least
-    five words.
+    five words. Without ``notices``, the usual one-line notices, file headers and opening
+    passages of public licenses are looked for.
     """
     spark = documents.sparkSession
-    templates = spark.createDataFrame(list((NOTICES if notices is None else notices).items()), "license string, text string")
-    templates = templates.select("license", F.expr(_WORDS).alias("words"))
-    templates = templates.select("license", F.expr(f"array_distinct(transform({_PLACES}, i -> {_SHINGLE}))").alias("shingles"))
-    known = templates.where("size(shingles) > 0").collect()
+    given = [*NOTICES.items(), *WORDINGS] if notices is None else list(notices.items())
+    templates = spark.createDataFrame(given, "license string, text string").select("license", F.expr(_WORDS).alias("words"))
+    templates = templates.select("license", F.expr(f"transform({_PLACES}, i -> {_SHINGLE})").alias("shingles"))
+    known = [(row.license, len(row.shingles), list(dict.fromkeys(row.shingles))) for row in templates.distinct().collect() if row.shingles]
     if not known:
         return documents.select("doc_id").limit(0).selectExpr("doc_id", "'' AS license", "0D AS containment", "0L AS word")
-    telling = ", ".join(f"{s}L" if s > -(1 << 63) else "(-9223372036854775807L - 1L)" for s in sorted({s for t in known for s in t.shingles}))
-    lengths = sorted({len(t.shingles) for t in known})
+    telling = ", ".join(f"{s}L" if s > -(1 << 63) else "(-9223372036854775807L - 1L)" for s in sorted({s for _, _, own in known for s in own}))
+    longest = max(span for _, span, _ in known)
 
     # One-row generators: otherwise the filters below would be moved down with copies of
     # these expressions, and split the text again for every word.
     words = documents.select("doc_id", F.explode(F.array(F.expr(_WORDS))).alias("words"))
-    hits = F.expr(f"filter({_PLACES}, i -> {_SHINGLE} IN ({telling}))")
-    hits = words.select("doc_id", "words", F.explode(F.array(hits)).alias("hits")).where("size(hits) > 0")
-    starts = f"""array_distinct(flatten(transform(hits, hit -> flatten(transform(array({', '.join(map(str, lengths))}), n ->
-        transform(sequence(greatest(1, hit - n + 1), hit), first -> struct(first, n)))))))"""
-    windows = hits.select("doc_id", "words", F.explode(F.expr(starts)).alias("window"))
-    last = f"least(window.first + window.n - 1, size(words) - {SHINGLE_WORDS - 1})"
-    shingles = F.expr(f"array_distinct(transform(sequence(window.first, {last}), i -> {_SHINGLE}))")
-    windows = windows.select("doc_id", F.col("window.first").alias("first"), F.col("window.n").alias("n"), shingles.alias("shingles"))
+    shingles = words.select("doc_id", F.explode(F.array(F.expr(f"transform({_PLACES}, i -> struct(i, {_SHINGLE} AS s))"))).alias("shingles"))
+    hits = shingles.select("doc_id", F.explode(F.array(F.expr(f"filter(shingles, x -> x.s IN ({telling}))"))).alias("hits")).where("size(hits) > 0")
+    parts = f"transform(sequence(1, size(hits), {PLACES_TOGETHER}), p -> slice(hits, p, {PLACES_TOGETHER + longest}))"
+    parts = hits.select("doc_id", F.explode(F.expr(parts)).alias("part"))
+    places = parts.select("doc_id", "part", F.posexplode(F.expr(f"slice(part, 1, {PLACES_TOGETHER})")).alias("at", "hit"))
+    places = places.selectExpr("doc_id", "hit.i AS first", "hit.s AS s", f"slice(part, at + 1, {longest}) AS near")
 
     # The templates are a short list given by the caller.
-    banded = templates.select("license", F.size("shingles").alias("n"), F.col("shingles").alias("wanted"), F.explode(F.expr(_BANDS)).alias("key"))
-    found = windows.select("doc_id", "first", "n", "shingles", F.explode(F.expr(_BANDS)).alias("key"))
-    found = found.join(F.broadcast(banded), ["n", "key"])
-    containment = F.expr("size(array_intersect(wanted, shingles)) / size(wanted)")
-    matches = found.select("doc_id", "license", "first", containment.alias("containment")).where(f"containment >= {LEAST_CONTAINMENT}")
+    index = spark.createDataFrame([(s, t) for t, (_, _, own) in enumerate(known) for s in own], "s bigint, template int")
+    details = spark.createDataFrame(
+        [(t, *template, _rivals(template, known)) for t, template in enumerate(known)],
+        "template int, license string, span int, wanted array<bigint>, rivals array<struct<span:int, wanted:array<bigint>>>",
+    )
+    windows = places.join(F.broadcast(index), "s").join(F.broadcast(details), "template")
+    held = "size(array_intersect({0}wanted, transform(filter(near, x -> x.i < first + {1}span), x -> x.s)))"
+    windows = windows.withColumn("held", F.expr(held.format("", ""))).where(f"held / size(wanted) >= {LEAST_CONTAINMENT}")
+    # Another license's wording fits better if it shares more with the window, or as much
+    # and goes on beyond it.
+    longer = f"size(r.wanted) > size(wanted) AND {held.format('r.', 'r.')} / size(r.wanted) >= {LEAST_CONTAINMENT}"
+    better = f"exists(rivals, r -> {held.format('r.', '')} > held OR ({held.format('r.', '')} = held AND {longer}))"
+    matches = windows.where(f"NOT {better}").selectExpr("doc_id", "license", "first", "held / size(wanted) AS containment")
     best = F.max(F.struct("containment", (-F.col("first")).alias("place"))).alias("best")
     best_match = matches.groupBy("doc_id", "license").agg(best)
     return best_match.selectExpr("doc_id", "license", "best.containment", "cast(-best.place - 1 AS bigint) AS word")
+
+
+def _rivals(template: tuple[str, int, list[int]], known: list[tuple[str, int, list[int]]]) -> list[tuple[int, list[int]]]:
+    """Templates of other licenses that could fit a window as well as this one."""
+    name, _, wanted = template
+    least = (2 * LEAST_CONTAINMENT - 1) * len(wanted)
+    return [(span, own) for other, span, own in known if other != name and len(set(own) & set(wanted)) >= least]
