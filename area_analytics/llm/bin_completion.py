@@ -8,48 +8,131 @@ number of bins filled that way.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 Filling = tuple[int, ...]
 Packing = list[tuple[Filling, int]]
 
 
-def pack_counts(counts: dict[int, int], capacity: int, max_nodes: int = 200) -> Packing:
+def pack_counts(counts: dict[int, int], capacity: int, max_nodes: int | None = None) -> Packing:
     """Fills as few bins as it can with ``counts[length]`` items of each length.
 
-    The best-fit-decreasing packing is the first incumbent. If it needs more bins than the
-    total length alone, a branch-and-bound search takes the largest item left, tries the
-    undominated ways to complete its bin (least waste first) in as many bins as the counts
-    allow, and packs the rest by best fit: a better packing becomes the incumbent. Branches
-    whose waste leaves no room for a better packing are cut. The search looks at
-    ``max_nodes`` nodes at most and keeps the incumbent then.
+    The best-fit-decreasing packing is the first incumbent. If it needs more bins than a
+    lower bound, bins are filled as full as possible around the longest items. If that isn't
+    enough either, a branch-and-bound search takes
+    the largest or the most frequent item left, tries the ways to complete its bin (least
+    waste first) in as many bins as the counts allow, and packs the rest by best fit: a
+    better packing becomes the incumbent. Branches whose waste leaves no room for a better
+    packing are cut. The search looks at ``max_nodes`` nodes at most, by default 1,000 and
+    one for each length, and keeps the incumbent then.
     """
     counts = {length: n for length, n in counts.items() if n > 0}
     total = sum(length * n for length, n in counts.items())
-    bound = max(-(-total // capacity), sum(n for length, n in counts.items() if 2 * length > capacity))
+    bound = fewest_possible(counts, capacity)
     best = best_fit_decreasing(counts, capacity)
+    for by_amount in (False, True):
+        if _bins(best) > bound:
+            best = min(best, fill_evenly(counts, capacity, by_amount), key=_bins)
     best_bins = _bins(best)
-    open_nodes = [(counts, [], 0)]
-    for _ in range(max_nodes):
+    # Each open node is a state and the filling to apply to it.
+    open_nodes: list[tuple[dict[int, int], Packing, int, Filling]] = [(counts, [], 0, ())]
+    for _ in range(1000 + len(counts) if max_nodes is None else max_nodes):
         if best_bins <= bound or not open_nodes:
             break
-        left, done, waste = open_nodes.pop()
-        if not left or waste > (best_bins - 1) * capacity - total:
+        left, done, waste, filling = open_nodes.pop()
+        if filling:
+            left, times = _without(left, filling)
+            done, waste = [*done, (filling, times)], waste + times * (capacity - sum(filling))
+        if waste > (best_bins - 1) * capacity - total:
             continue
-        used = _bins(done)
-        for filling in reversed(completions(left, capacity)):
-            need = {length: filling.count(length) for length in filling}
-            times = min(left[length] // n for length, n in need.items())
-            rest = {length: n - times * need.get(length, 0) for length, n in left.items()}
-            rest = {length: n for length, n in rest.items() if n}
-            packed = best_fit_decreasing(rest, capacity)
-            if used + times + _bins(packed) < best_bins:
-                best = [*done, (filling, times), *packed]
-                best_bins = _bins(best)
-            open_nodes.append((rest, [*done, (filling, times)], waste + times * (capacity - sum(filling))))
+        packed = best_fit_decreasing(left, capacity)
+        if _bins(done) + _bins(packed) < best_bins:
+            best = [*done, *packed]
+            best_bins = _bins(best)
+        if left:
+            tried = dict.fromkeys(completions(left, capacity, max(left)) + completions(left, capacity, most_frequent(left)))
+            open_nodes += [(left, done, waste, filling) for filling in sorted(tried, key=sum)]
     return best
 
 
+def fewest_possible(counts: dict[int, int], capacity: int) -> int:
+    """A lower bound for the bins: by total length, and by how many long items share one.
+
+    For each k, an item counts as many k-th parts of a bin as (k + 1)-th parts fit into it,
+    which never makes a filling longer than its bin.
+    """
+    bound = -(-sum(length * n for length, n in counts.items()) // capacity)
+    for k in range(1, 51):
+        parts = 0
+        for length, n in counts.items():
+            whole, rest = divmod((k + 1) * length, capacity)
+            parts += n * (whole * capacity if rest else k * length)
+        bound = max(bound, -(-parts // (k * capacity)))
+    return bound
+
+
+def most_frequent(counts: dict[int, int]) -> int:
+    """The length with the most items, the longest of several."""
+    return max(counts, key=lambda length: (counts[length], length))
+
+
+def _without(counts: dict[int, int], filling: Filling) -> tuple[dict[int, int], int]:
+    """What is left when as many bins as possible are filled this way, and their number."""
+    need = Counter(filling)
+    times = min(counts[length] // n for length, n in need.items())
+    rest = {length: n - times * need[length] for length, n in counts.items()}
+    return {length: n for length, n in rest.items() if n}, times
+
+
+def fill_evenly(counts: dict[int, int], capacity: int, by_amount: bool) -> Packing:
+    """Fills one kind of bin after the other, each as full as the items left allow.
+
+    Each holds the longest item left, as often as an even spread over the bins still needed
+    asks for. The others are the longest that fill the bin or, ``by_amount``, those that
+    take the most room in total, so that none is left over without others to go with it.
+    """
+    packing: Packing = []
+    total = sum(length * n for length, n in counts.items())
+    while counts:
+        length = max(counts)
+        share = min(-(-counts[length] // -(-total // capacity)), capacity // length)
+        filling = fullest(counts, capacity, (length,) * share, by_amount)
+        counts, times = _without(counts, filling)
+        packing.append((filling, times))
+        total -= times * sum(filling)
+    return packing
+
+
+def fullest(counts: dict[int, int], capacity: int, start: Filling, by_amount: bool = False) -> Filling:
+    """``start`` and the items that leave the least room beside it.
+
+    Long items are preferred or, ``by_amount``, lengths that take the most room in total. The sums
+    that can be reached with the lengths before each one are the bits of a number.
+    """
+    room = capacity - sum(start)
+    every = (1 << (room + 1)) - 1
+    reached, sums = 1, []
+    fitting = [length for length in counts if length <= room]
+    for length in sorted(fitting, key=lambda length: (counts[length] * length if by_amount else 0, length)):
+        most = min(counts[length] - start.count(length), room // length)
+        sums.append((length, most, reached))
+        step = 1
+        while most > 0:
+            taken = min(step, most)
+            reached |= reached << (taken * length) & every
+            most -= taken
+            step *= 2
+    left = reached.bit_length() - 1
+    filling = start
+    for length, most, before in reversed(sums):
+        for n in range(min(most, left // length), -1, -1):
+            if before >> (left - n * length) & 1:
+                filling += (length,) * n
+                left -= n * length
+                break
+    return filling
+
+
 def _bins(packing: Packing) -> int:
     return sum(times for _, times in packing)
 
@@ -90,35 +173,22 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> Packing:
     return [(filling, times) for classes in by_room.values() for filling, times in classes]
 
 
-def completions(counts: dict[int, int], capacity: int) -> list[Filling]:
-    """Undominated fillings around the longest item with up to three others, least waste first.
+def completions(counts: dict[int, int], capacity: int, item: int) -> list[Filling]:
+    """Fillings around an item of length ``item``, least waste last.
 
-    A filling is left out if another holds an item at least as long in place of each of its
-    items, or one item as long as two of its items together.
+    One is the fullest of all. The others hold, for each length that fits, an item of that
+    length and then always the longest one that still fits, until none does.
     """
-    longest = max(counts)
-    left = {length: n - (length == longest) for length, n in counts.items()}
+    left = {length: n - (length == item) for length, n in counts.items()}
     lengths = sorted(length for length, n in left.items() if n)
-    room = capacity - longest
-
-    def largest(limit: int, taken: Filling) -> int:
-        """The longest item up to ``limit`` that is left beside those taken, or 0."""
-        at = bisect_left(lengths, limit + 1) - 1
-        while at >= 0 and left[lengths[at]] <= taken.count(lengths[at]):
-            at -= 1
-        return lengths[at] if at >= 0 else 0
-
-    single = largest(room, ())
-    if not single:
-        return [(longest,)]
-    found = {(single,)}
-    for first in reversed(lengths[: bisect_left(lengths, room + 1)]):
-        second = largest(min(first, room - first), (first,))
-        if not second:
-            continue
-        third = largest(min(second, room - first - second), (first, second))
-        filling = (first, second, third) if third else (first, second)
-        if sum(filling) > single:
-            found.add(filling)
-    best = sorted(found, key=lambda filling: (-sum(filling), len(filling), filling))[:4]
-    return [(longest, *filling) for filling in best]
+    found = {tuple(sorted(fullest(counts, capacity, (item,)), reverse=True))}
+    for first in lengths[: bisect_left(lengths, capacity - item + 1)]:
+        filling, room, at = [item, first], capacity - item - first, bisect_left(lengths, first)
+        while room and at >= 0:
+            length = lengths[at]
+            n = min(left[length] - (length == first), room // length)
+            filling += [length] * n
+            room -= n * length
+            at = min(at, bisect_left(lengths, room + 1)) - 1 if n or length > room else at - 1
+        found.add(tuple(sorted(filling, reverse=True)))
+    return sorted(found, key=lambda filling: (sum(filling), -len(filling), filling))

@@ -121,6 +121,19 @@ def test_search_improves_on_best_fit():
     assert sum(n for _, n in pack_counts(hard, 10)) <= sum(n for _, n in best_fit_decreasing(hard, 10))
 
 
+def test_search_spreads_frequent_lengths():
+    assert sum(n for _, n in pack_counts({900: 7_000, 287: 28_000}, 2048)) == 7_000
+    rng = random.Random(9)
+    counts = Counter(min(2048, int(rng.lognormvariate(5.8, 1))) for _ in range(6_000)) + Counter({600: 3_000})
+    packing = pack_counts(counts, 2048)
+    placed = Counter()
+    for filling, n in packing:
+        assert sum(filling) <= 2048
+        placed.update({length: n * filling.count(length) for length in set(filling)})
+    assert placed == counts
+    assert sum(n for _, n in packing) == -(-sum(length * n for length, n in counts.items()) // 2048)
+
+
 def test_transducer_gives_the_library_ids(byte_encoder):
     import tiktoken
 
