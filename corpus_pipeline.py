@@ -8,7 +8,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from area_analytics.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
@@ -37,14 +37,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies.
+    """Keeps one row of each group of near copies: the one with the smallest id, if any has one.
 
-    Of repeated rows with one id, one stays; rows without an id all stay.
+    Rows are told apart by a number of their own, since ids may be missing or repeated. It
+    is stored with them: computed again, it could fall to another row.
     """
-    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("_turn", turn).where("_turn = 1 or doc_id is null").select(docs.columns)
+    folder = fresh_folder(spark, "numbered_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(numbered.select(name.alias("doc_id"), "text"))
+    copies = groups.where("doc_id != component_id").select("doc_id._row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
