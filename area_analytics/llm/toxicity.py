@@ -163,7 +163,7 @@ class ToxicityScorer:
         return 1 / (1 + np.exp(np.clip(shift - logits, -50, 50)) * (1 - THRESHOLD) / THRESHOLD)
 
 
-def train(texts: Sequence[str], toxic: Sequence[int], languages: LanguageModel, steps: int = 1200, seed: int = 8) -> ToxicityModel:
+def train(texts: Sequence[str], toxic: Sequence[int], languages: LanguageModel, steps: int = 3000, seed: int = 8) -> ToxicityModel:
     """A network fitted to labelled whole texts by Adagrad steps on small random batches.
 
     Without texts of both classes, every text gets a low score.
