@@ -48,3 +48,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` written once to the shared folder and read back, lineage cut.
+
+    Unlike a checkpoint, the stored table has a known size. Use it in loops: the planner
+    multiplies the guessed sizes of checkpointed tables with every join.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
