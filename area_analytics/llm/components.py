@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from area_analytics.workspace import checkpointed
+from area_analytics.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     among them, so the number of rounds grows with the logarithm of a chain's length and
     the table of links never grows. Each round is stored in the shared folder.
     """
-    links = checkpointed(_ordered(links.select(F.col("a").alias("high"), F.col("b").alias("low"))))
+    links = stored(_ordered(links.select(F.col("a").alias("high"), F.col("b").alias("low"))))
     seen = None
     while (now := _digest(links)) != seen:
         seen = now
@@ -40,14 +40,14 @@ def _tie_larger(links: DataFrame) -> DataFrame:
         links.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
     # Stored first, so that the join reads two plain shuffles and a hub's links can be split.
-    smallest = checkpointed(both.groupBy("node").agg(F.min("other").alias("smallest")))
+    smallest = stored(both.groupBy("node").agg(F.min("other").alias("smallest")))
     tied = links.select(F.col("low").alias("node"), "high").join(smallest, "node")
     return _ordered(tied.select("high", F.least("node", "smallest").alias("low")))
 
 
 def _tie_smaller(links: DataFrame) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of them."""
-    links = checkpointed(links)
-    smallest = checkpointed(links.groupBy("high").agg(F.min("low").alias("smallest")))
+    links = stored(links)
+    smallest = stored(links.groupBy("high").agg(F.min("low").alias("smallest")))
     moved = links.join(smallest, "high").select(F.col("low").alias("high"), F.col("smallest").alias("low"))
-    return checkpointed(_ordered(moved.unionByName(smallest.select("high", F.col("smallest").alias("low")))))
+    return stored(_ordered(moved.unionByName(smallest.select("high", F.col("smallest").alias("low")))))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from area_analytics.llm.byte_bpe import ByteEncoder, encode_and_decode
 from area_analytics.llm.exact_topk import exact_top_k
 from area_analytics.llm.hash_forest import nearest_by_forest
+from area_analytics.llm.jaccard_join import similar_documents
 from area_analytics.llm.language_id import fit_language_model, identify_languages
 from area_analytics.llm.license_scan import find_licenses
 from area_analytics.llm.packing import pack_pieces, token_pieces
+from area_analytics.llm.ranked_search import best_documents
 from area_analytics.llm.secret_scan import PATTERNS, RANDOM_KIND, find_secrets, fit_ratios, labelled_strings
 from area_analytics.llm.simhash_dedup import near_duplicate_groups
 from area_analytics.llm.token_files import read_token_files, write_token_files
@@ -67,6 +69,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
 
 
+def similar_shingle_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return similar_documents(_table(spark, folder, "documents"), shingle_words=4, percent=85)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return best_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"), k=50)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """How many secrets each document holds and where: ``kind:start:end``, comma-joined.
 
