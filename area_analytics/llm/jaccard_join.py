@@ -8,13 +8,14 @@ order common to all sets (fuller ones first), that two similar sets share a sign
 
 Where many different sets share a signature, subsets of two and more partitions take its
 place: similar sets share such a subset too, sets with a passage in common hardly ever do.
-Every pair that meets is then compared shingle by shingle.
+Pairs that meet are told apart by small sketches first, and the others compared shingle by
+shingle.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
-from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
@@ -24,13 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.llm.components import connected_components
+from area_analytics.llm.sorted_groups import whole_groups
 from area_analytics.llm.words import text_blocks
 from area_analytics.workspace import stored
 
 #: Partitions in the largest subsets that are signed.
 LARGEST_SUBSET = 3
 #: Sets under one signature beyond which larger subsets take its place.
-DENSE_SIGNATURE = 100
+DENSE_SIGNATURE = 2_000
+#: Sets and pairs looked at together, and bytes of sketches compared at once.
+ROWS_TOGETHER, PAIRS_TOGETHER, BYTES_TOGETHER = 50_000, 500_000, 1 << 25
+#: Bits of the widest sketch; larger sets are told apart less well before the comparison.
+WIDEST_SKETCH = 4096
 #: Texts whose shingles the comparison keeps at hand.
 TEXTS_AT_HAND = 64
 _BAND_GROWTH = 1.6
@@ -48,6 +54,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     words (null texts included) have an empty set and are linked with nothing. A null
     ``doc_id`` never names a group of others. Equal sets meet once, however many they are.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent has to lie between 50 and 100")
     bands = SizeBands(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,14 +64,14 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(
-        sign, "doc_id bigint, text_id bigint, node bigint, n_shingles bigint, signatures array<bigint>, further array<array<bigint>>"
+        sign, "doc_id bigint, text_id bigint, node bigint, n_shingles bigint, sketch binary, signatures array<bigint>, further array<array<bigint>>"
     )
     signed = stored(signed)
     some = signed.where("n_shingles > 0")
     first = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_id").alias("text_id")))
     # One row of each set signs for it; its text can be found by its checksum.
     sets = some.join(first.select("node", "text_id"), ["node", "text_id"], "left_semi").dropDuplicates(["node"])
-    links = similar_sets(sets.select("node", "text_id", F.col("n_shingles").alias("size"), "signatures", "further"), texts, shingle_words, percent)
+    links = similar_sets(sets.select("node", "text_id", F.col("n_shingles").alias("size"), "sketch", "signatures", "further"), texts, shingle_words, percent)
     member = stored(connected_components(links))
     groups = first.join(member, first.node == member.node).groupBy("component").agg(F.min("first_id").alias("group_id"))
     moved = member.join(groups, "component").select("node", "group_id")
@@ -78,8 +86,8 @@ def similar_sets(sets: DataFrame, texts: DataFrame, shingle_words: int, percent:
     links = None
     signed = sets.select(F.explode("signatures").alias("signature"), "node", "size").withColumn("used", F.array("signature"))
     for level in range(1, LARGEST_SUBSET + 1):
-        shared = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.min("size").alias("s"), F.count("*").alias("sets"))
-        shared = stored(shared.where("sets > 1").drop("s"))
+        shared = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.count("*").alias("sets"))
+        shared = stored(shared.where("sets > 1"))
         met = stored(signed.join(shared, "signature"))
         sizes = met.where("node = pivot").select("signature", F.col("size").alias("pivot_size"))
         pairs = met.where("node != pivot").join(sizes, "signature").where(_alike(F.col("size"), F.col("pivot_size"), percent))
@@ -90,17 +98,18 @@ def similar_sets(sets: DataFrame, texts: DataFrame, shingle_words: int, percent:
         mixed = met.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
         met = stored(met.join(mixed.where("least != most").select("signature"), "signature", "left_semi"))
         dense = F.col("sets") > (DENSE_SIGNATURE if level < LARGEST_SUBSET else float("inf"))
-        one = met.where(~dense).select("signature", "pivot", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"))
-        other = met.where(~dense).select("signature", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
-        pairs = one.join(other, "signature").where("a < b AND a != pivot AND b != pivot AND of_a != of_b")
-        pairs = pairs.where(_alike(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+        sketched = met.where(~dense).select("signature", "node", "size", "component").join(sets.select("node", "sketch"), "node")
+        sketched = sketched.repartition("signature").sortWithinPartitions("signature")
+        pairs = sketched.mapInArrow(lambda batches: _meetings(batches, percent), "a bigint, b bigint")
         links = stored(links.unionByName(_compared(pairs, sets, texts, shingle_words, percent)))
         crowded = met.where(dense).select("signature", "node", "size", "used")
         if crowded.isEmpty():
             break
         more = sets.select("node", F.concat("signatures", F.col("further")[level - 1]).alias("more"))
-        signed = crowded.join(more, "node").select("node", "size", "used", F.explode(F.array_except("more", "used")).alias("next"))
-        signed = signed.select("node", "size", F.array_sort(F.concat("used", F.array("next"))).alias("used")).distinct()
+        # Subsets are built in ascending order, so that each is built once.
+        later = F.expr("filter(more, x -> x > element_at(used, -1))")
+        signed = crowded.join(more, "node").select("node", "size", "used", F.explode(later).alias("next"))
+        signed = signed.select("node", "size", F.concat("used", F.array("next")).alias("used"))
         signed = signed.select(F.xxhash64("used").alias("signature"), "node", "size", "used")
     return links
 
@@ -110,6 +119,68 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _meetings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs under one signature that are not connected yet and whose sketches allow similarity."""
+    for table in whole_groups(batches, "signature", ROWS_TOGETHER):
+        signature, node, size, component = (table.column(name).to_numpy() for name in ("signature", "node", "size", "component"))
+        starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+        ends = np.repeat(np.append(starts[1:], len(signature)), np.diff(np.append(starts, len(signature))))
+        sketches = Sketches(table.column("sketch").to_pylist())
+        others = ends - np.arange(len(ends)) - 1
+        block = np.cumsum(others) // PAIRS_TOGETHER
+        for number in np.unique(block):
+            rows = np.flatnonzero(block == number)
+            a = np.repeat(rows, others[rows])
+            b = np.arange(len(a)) - np.repeat(np.cumsum(others[rows]) - others[rows], others[rows]) + a + 1
+            alike = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            kept = (component[a] != component[b]) & alike
+            a, b = a[kept], b[kept]
+            near = (100 + percent) * sketches.differences(a, b) <= (100 - percent) * (size[a] + size[b])
+            a, b = node[a[near]], node[b[near]]
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+class Sketches:
+    """Which of ``2**i`` classes hold an odd number of a set's shingles, one bit for each.
+
+    Each shingle in which two sets differ changes one bit, so sets differ in at least as many
+    shingles as their sketches in bits. Half of a sketch laid over the other half is the
+    sketch with half as many classes, so sketches of different widths can be compared.
+    """
+
+    def __init__(self, sketches: list[bytes]):
+        self.widths = np.fromiter(map(len, sketches), dtype=np.int64, count=len(sketches))
+        self.tables = {}
+        for width in np.unique(self.widths).tolist():
+            table = np.zeros((len(sketches), width // 8), dtype=np.uint64)
+            own = self.widths == width
+            table[own] = np.frombuffer(b"".join(s for s in sketches if len(s) == width), dtype=np.uint64).reshape(-1, width // 8)
+            # Sets of similar size have the same width or twice that.
+            twice = [s for s in sketches if len(s) == 2 * width]
+            if twice:
+                halves = np.frombuffer(b"".join(twice), dtype=np.uint64).reshape(len(twice), 2, width // 8)
+                table[self.widths == 2 * width] = halves[:, 0] ^ halves[:, 1]
+            self.tables[width] = table
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bits in which the sketches differ, for each pair of rows whose widths are comparable."""
+        found = np.zeros(len(a), dtype=np.int64)
+        narrow = np.minimum(self.widths[a], self.widths[b])
+        for width, table in self.tables.items():
+            pairs = np.flatnonzero(narrow == width)
+            for start in range(0, len(pairs), BYTES_TOGETHER // width):
+                own = pairs[start : start + BYTES_TOGETHER // width]
+                found[own] = np.bitwise_count(table[a[own]] ^ table[b[own]]).sum(axis=1, dtype=np.int64)
+        return found
+
+    @staticmethod
+    def of(shingles: np.ndarray) -> bytes:
+        width = min(max(64, 1 << (len(shingles) - 1).bit_length()), WIDEST_SKETCH)
+        odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+        return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets are similar, compared shingle by shingle."""
     pairs = stored(pairs.distinct())
@@ -165,23 +236,31 @@ class SizeBands:
     """
 
     def __init__(self, percent: int):
-        self.alike = Fraction(percent, 100)
+        self.percent = percent
         self.starts = [1]
 
+    def largest_alike(self, size: int) -> int:
+        """The size of the largest set that can be similar to one of this size."""
+        return 100 * size // self.percent
+
     def differences(self, size: int) -> int:
         """Shingles in which a set of this size and a similar one can differ, together."""
-        return int((1 - self.alike) / (1 + self.alike) * (size + int(size / self.alike)))
+        return (100 - self.percent) * (size + self.largest_alike(size)) // (100 + self.percent)
 
     def of(self, size: int) -> list[int]:
-        while self.starts[-1] <= size / self.alike:
-            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * _BAND_GROWTH)))
-        own = int(np.searchsorted(self.starts, size, side="right")) - 1
-        return [own, own + 1] if int(size / self.alike) >= self.starts[own + 1] else [own]
+        largest = self.largest_alike(size)
+        while self.starts[-1] <= largest:
+            self._extend()
+        own = bisect_right(self.starts, size) - 1
+        return [own, own + 1] if largest >= self.starts[own + 1] else [own]
+
+    def _extend(self) -> None:
+        self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * _BAND_GROWTH)))
 
     def partitions(self, band: int) -> int:
         """Enough for every set of the band to have shingles in more of them than can differ."""
         while len(self.starts) <= band + 1:
-            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * _BAND_GROWTH)))
+            self._extend()
         differ = self.differences(self.starts[band + 1] - 1)
         return differ + differ // 4 + 6 if differ else 1
 
@@ -213,11 +292,12 @@ def signatures(shingles: np.ndarray, bands: SizeBands) -> tuple[np.ndarray, list
 
 
 def _signed(batch: pa.RecordBatch, shingle_words: int, bands: SizeBands) -> pa.RecordBatch:
-    nodes, sizes, firsts, furthers = [], [], [], [[] for _ in range(LARGEST_SUBSET - 1)]
+    nodes, sizes, sketches, firsts, furthers = [], [], [], [], [[] for _ in range(LARGEST_SUBSET - 1)]
     for _, block in text_blocks(batch.column("text")):
         for text in block:
             shingles = distinct_shingles(text, shingle_words)
             sizes.append(len(shingles))
+            sketches.append(Sketches.of(shingles))
             nodes.append(int(_mixed(np.add.reduce(_mixed(shingles), keepdims=True)).view(np.int64)[0]) if len(shingles) else 0)
             first, further = signatures(shingles, bands) if len(shingles) else (shingles, [shingles] * (LARGEST_SUBSET - 1))
             firsts.append(first)
@@ -225,9 +305,9 @@ def _signed(batch: pa.RecordBatch, shingle_words: int, bands: SizeBands) -> pa.R
                 all_of_level.append(own)
     further = [own for level in zip(*furthers, strict=True) for own in level]
     outer = pa.array(np.arange(len(sizes) + 1) * (LARGEST_SUBSET - 1), pa.int32())
-    columns = [batch.column("doc_id"), batch.column("text_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
+    columns = [batch.column("doc_id"), batch.column("text_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
     columns += [_lists(firsts), pa.ListArray.from_arrays(outer, _lists(further))]
-    return pa.record_batch(columns, ["doc_id", "text_id", "node", "n_shingles", "signatures", "further"])
+    return pa.record_batch(columns, ["doc_id", "text_id", "node", "n_shingles", "sketch", "signatures", "further"])
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:

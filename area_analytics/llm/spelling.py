@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from area_analytics.llm.sorted_groups import whole_groups
 from area_analytics.llm.words import text_blocks
 from area_analytics.workspace import checkpointed
 
@@ -139,21 +140,8 @@ def _keyed(dealt: DataFrame) -> DataFrame:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scans whole parts, as many at once as fit a block; rows come sorted by part and word."""
-    waiting, rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        rows += batch.num_rows
-        if rows >= SCANNED_TOGETHER:
-            table = pa.Table.from_batches(waiting)
-            part = table.column("part").to_numpy()
-            whole = int(np.flatnonzero(np.append(True, part[1:] != part[:-1]))[-1])
-            if whole:
-                yield from _scan_parts(table.slice(0, whole))
-            waiting = table.slice(whole).combine_chunks().to_batches()
-            rows = sum(rest.num_rows for rest in waiting)
-    if rows:
-        yield from _scan_parts(pa.Table.from_batches(waiting))
+    for table in whole_groups(batches, "part", SCANNED_TOGETHER):
+        yield from _scan_parts(table)
 
 
 def _scan_parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
