@@ -15,7 +15,7 @@ shingle.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -67,50 +67,59 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         sign, "doc_id bigint, text_id bigint, node bigint, n_shingles bigint, sketch binary, signatures array<bigint>, further array<array<bigint>>"
     )
     signed = stored(signed)
-    some = signed.where("n_shingles > 0")
-    first = stored(some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_id").alias("text_id")))
-    # One row of each set signs for it; its text can be found by its checksum.
-    sets = some.join(first.select("node", "text_id"), ["node", "text_id"], "left_semi").dropDuplicates(["node"])
-    links = similar_sets(sets.select("node", "text_id", F.col("n_shingles").alias("size"), "sketch", "signatures", "further"), texts, shingle_words, percent)
+    some = signed.where("n_shingles > 0").groupBy("node")
+    first = stored(some.agg(F.min("doc_id").alias("first_id"), F.min("text_id").alias("text_id"), F.first("n_shingles").alias("size")))
+    links = similar_sets(signed.where("sketch IS NOT NULL").withColumnRenamed("n_shingles", "size"), first, texts, shingle_words, percent)
     member = stored(connected_components(links))
-    groups = first.join(member, first.node == member.node).groupBy("component").agg(F.min("first_id").alias("group_id"))
+    groups = first.join(member, "node").groupBy("component").agg(F.min("first_id").alias("group_id"))
     moved = member.join(groups, "component").select("node", "group_id")
     names = first.join(moved, "node", "left").select("node", F.coalesce("group_id", "first_id").alias("component_id"))
     named = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node")).join(stored(names), "node", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def similar_sets(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all similar sets: those with the smallest set under each
-    signature first, then only those between sets that are not yet connected."""
+def similar_sets(sets: DataFrame, first: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets, of ``sets`` with their signatures.
+
+    Each set is compared with the smallest one under each signature. Sets that this leaves
+    apart are compared with their nearest ones, by sketches, twice. Only then do all sets
+    meet that share a signature and still aren't connected. So a large group of copies is
+    joined by about as many comparisons as it has members.
+    """
     links = None
-    signed = sets.select(F.explode("signatures").alias("signature"), "node", "size").withColumn("used", F.array("signature"))
+    signed = sets.select(F.explode("signatures").alias("signature"), "node").withColumn("used", F.array("signature"))
     for level in range(1, LARGEST_SUBSET + 1):
-        shared = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.count("*").alias("sets"))
-        shared = stored(shared.where("sets > 1"))
-        met = stored(signed.join(shared, "signature"))
-        sizes = met.where("node = pivot").select("signature", F.col("size").alias("pivot_size"))
-        pairs = met.where("node != pivot").join(sizes, "signature").where(_alike(F.col("size"), F.col("pivot_size"), percent))
-        found = _compared(pairs.select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets, texts, shingle_words, percent)
+        shared = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+        shared = stored(shared.where("pivot != last").drop("last"))
+        met = stored(signed.join(shared, "signature").dropDuplicates(["signature", "node"]))
+        pairs = met.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+        found = _compared(pairs, first, texts, shingle_words, percent)
         links = found if links is None else links.unionByName(found)
-        groups = stored(connected_components(links))
-        met = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = met.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        met = stored(met.join(mixed.where("least != most").select("signature"), "signature", "left_semi"))
-        dense = F.col("sets") > (DENSE_SIGNATURE if level < LARGEST_SUBSET else float("inf"))
-        sketched = met.where(~dense).select("signature", "node", "size", "component").join(sets.select("node", "sketch"), "node")
-        sketched = sketched.repartition("signature").sortWithinPartitions("signature")
-        pairs = sketched.mapInArrow(lambda batches: _meetings(batches, percent), "a bigint, b bigint")
-        links = stored(links.unionByName(_compared(pairs, sets, texts, shingle_words, percent)))
-        crowded = met.where(dense).select("signature", "node", "size", "used")
+        sketches = sets.select("node", "size", "sketch").join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+        sketches = stored(sketches)
+        met, crowded = met.drop("pivot"), None
+        for nearest in (True, True, False):
+            groups = connected_components(links)
+            apart = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            mixed = apart.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("sets"))
+            apart = stored(apart.join(mixed.where("least != most").select("signature", "sets"), "signature"))
+            if apart.isEmpty():
+                return links
+            met = apart.drop("component", "sets")
+            crowded = F.col("sets") > (DENSE_SIGNATURE if level < LARGEST_SUBSET else float("inf"))
+            near = apart.where(~crowded).select("signature", "node", "component").join(sketches, "node")
+            near = near.repartition("signature").sortWithinPartitions("signature")
+            near = near.mapInArrow(_meetings(percent, nearest), "a bigint, b bigint")
+            links = stored(links.unionByName(_compared(near, first, texts, shingle_words, percent)))
+        crowded = apart.where(crowded)
         if crowded.isEmpty():
             break
-        more = sets.select("node", F.concat("signatures", F.col("further")[level - 1]).alias("more"))
+        more = sets.select("node", F.concat("signatures", F.col("further")[level - 1]).alias("more")).dropDuplicates(["node"])
         # Subsets are built in ascending order, so that each is built once.
         later = F.expr("filter(more, x -> x > element_at(used, -1))")
-        signed = crowded.join(more, "node").select("node", "size", "used", F.explode(later).alias("next"))
-        signed = signed.select("node", "size", F.concat("used", F.array("next")).alias("used"))
-        signed = signed.select(F.xxhash64("used").alias("signature"), "node", "size", "used")
+        signed = crowded.join(more, "node").select("node", "used", F.explode(later).alias("next"))
+        signed = signed.select("node", F.concat("used", F.array("next")).alias("used"))
+        signed = signed.select(F.xxhash64("used").alias("signature"), "node", "used")
     return links
 
 
@@ -119,26 +128,37 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _meetings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs under one signature that are not connected yet and whose sketches allow similarity."""
-    for table in whole_groups(batches, "signature", ROWS_TOGETHER):
-        signature, node, size, component = (table.column(name).to_numpy() for name in ("signature", "node", "size", "component"))
-        starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-        ends = np.repeat(np.append(starts[1:], len(signature)), np.diff(np.append(starts, len(signature))))
-        sketches = Sketches(table.column("sketch").to_pylist())
-        others = ends - np.arange(len(ends)) - 1
-        block = np.cumsum(others) // PAIRS_TOGETHER
-        for number in np.unique(block):
-            rows = np.flatnonzero(block == number)
-            a = np.repeat(rows, others[rows])
-            b = np.arange(len(a)) - np.repeat(np.cumsum(others[rows]) - others[rows], others[rows]) + a + 1
-            alike = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
-            kept = (component[a] != component[b]) & alike
-            a, b = a[kept], b[kept]
-            near = (100 + percent) * sketches.differences(a, b) <= (100 - percent) * (size[a] + size[b])
-            a, b = node[a[near]], node[b[near]]
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+def _meetings(percent: int, nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds pairs under one signature that aren't connected yet and whose sketches allow
+    similarity: all of them, or for each set only the one with the nearest sketch."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "signature", ROWS_TOGETHER):
+            signature, node, size, component = (table.column(name).to_numpy() for name in ("signature", "node", "size", "component"))
+            starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+            held = np.diff(np.append(starts, len(signature)))
+            others = np.repeat(starts + held, held) - np.arange(len(signature)) - 1
+            sketches = Sketches(table.column("sketch").to_pylist())
+            block = np.cumsum(others) // PAIRS_TOGETHER
+            for number in np.unique(block):
+                rows = np.flatnonzero(block == number)
+                a = np.repeat(rows, others[rows])
+                b = np.arange(len(a)) - np.repeat(np.cumsum(others[rows]) - others[rows], others[rows]) + a + 1
+                kept = (component[a] != component[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+                a, b = a[kept], b[kept]
+                differ = sketches.differences(a, b)
+                kept = (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
+                a, b, differ = node[a[kept]], node[b[kept]], differ[kept]
+                if nearest:
+                    a, b = np.concatenate([a, b]), np.concatenate([b, a])
+                    order = np.lexsort((b, np.concatenate([differ, differ]), a))
+                    a, b = a[order], b[order]
+                    firsts = np.flatnonzero(np.append(True, a[1:] != a[:-1])[: len(a)])
+                    a, b = a[firsts], b[firsts]
+                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+                yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return meet
 
 
 class Sketches:
@@ -176,16 +196,18 @@ class Sketches:
 
     @staticmethod
     def of(shingles: np.ndarray) -> bytes:
-        width = min(max(64, 1 << (len(shingles) - 1).bit_length()), WIDEST_SKETCH)
+        width = min(max(64, 1 << (2 * len(shingles) - 1).bit_length()), WIDEST_SKETCH)
         odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
         return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, first: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets are similar, compared shingle by shingle."""
-    pairs = stored(pairs.distinct())
+    sizes = first.select("node", "size")
+    pairs = pairs.distinct().join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    pairs = stored(pairs.where(_alike(F.col("size_a"), F.col("size_b"), percent)).select("a", "b"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(sets.join(wanted, "node", "left_semi").select("node", "text_id"))
+    wanted = stored(first.join(wanted, "node", "left_semi").select("node", "text_id"))
     found = texts.select("text", F.xxhash64("text").alias("text_id")).join(wanted, "text_id")
     found = stored(found.dropDuplicates(["node"]).select("node", "text"))
 
@@ -292,21 +314,25 @@ def signatures(shingles: np.ndarray, bands: SizeBands) -> tuple[np.ndarray, list
 
 
 def _signed(batch: pa.RecordBatch, shingle_words: int, bands: SizeBands) -> pa.RecordBatch:
-    nodes, sizes, sketches, firsts, furthers = [], [], [], [], [[] for _ in range(LARGEST_SUBSET - 1)]
+    """Signs the sets of a batch; of equal sets, only the first signs and has a sketch."""
+    none = np.empty(0, dtype=np.uint64)
+    nodes, sizes, sketches, firsts, furthers = [], [], [], [], []
+    met = {0}
     for _, block in text_blocks(batch.column("text")):
         for text in block:
             shingles = distinct_shingles(text, shingle_words)
+            node = int(_mixed(np.add.reduce(_mixed(shingles), keepdims=True)).view(np.int64)[0]) if len(shingles) else 0
+            signs = node not in met
+            met.add(node)
+            first, further = signatures(shingles, bands) if signs else (none, [none] * (LARGEST_SUBSET - 1))
+            nodes.append(node)
             sizes.append(len(shingles))
-            sketches.append(Sketches.of(shingles))
-            nodes.append(int(_mixed(np.add.reduce(_mixed(shingles), keepdims=True)).view(np.int64)[0]) if len(shingles) else 0)
-            first, further = signatures(shingles, bands) if len(shingles) else (shingles, [shingles] * (LARGEST_SUBSET - 1))
+            sketches.append(Sketches.of(shingles) if signs else None)
             firsts.append(first)
-            for all_of_level, own in zip(furthers, further, strict=True):
-                all_of_level.append(own)
-    further = [own for level in zip(*furthers, strict=True) for own in level]
+            furthers += further
     outer = pa.array(np.arange(len(sizes) + 1) * (LARGEST_SUBSET - 1), pa.int32())
     columns = [batch.column("doc_id"), batch.column("text_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
-    columns += [_lists(firsts), pa.ListArray.from_arrays(outer, _lists(further))]
+    columns += [_lists(firsts), pa.ListArray.from_arrays(outer, _lists(furthers))]
     return pa.record_batch(columns, ["doc_id", "text_id", "node", "n_shingles", "sketch", "signatures", "further"])
 
 
