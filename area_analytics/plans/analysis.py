@@ -75,6 +75,17 @@ def zip_analysis(counts: DataFrame, scorecard: DataFrame) -> DataFrame:
     )
 
 
+def zip_observations(analysis: DataFrame, typed: DataFrame) -> DataFrame:
+    """The analysis with ``restaurants``, the number of distinct restaurants in each ZIP.
+
+    ``typed`` is the typed inspection table; a ZIP counts only if it is all ASCII digits.
+    """
+    zip_code = F.when(F.col("zipcode").rlike("^[0-9]+$"), F.col("zipcode").try_cast("int"))
+    placed = typed.select(zip_code.alias("zip"), "restaurant_id").dropna().distinct()
+    counts = placed.groupBy("zip").agg(F.count(F.lit(1)).alias("restaurants"))
+    return analysis.join(counts, "zip", "left").withColumn("restaurants", F.coalesce("restaurants", F.lit(0)))
+
+
 def zip_analysis_preview(analysis: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` rows with the smallest ZIP, in ZIP order."""
     return analysis.orderBy("zip").limit(n)

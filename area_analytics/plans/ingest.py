@@ -174,21 +174,21 @@ KEYED_COLUMNS = [
 CURRENT_COLUMNS = ["unique_key", "created_at", "closed_at", "status", "incident_zip", "borough", "file_name", "line_id"]
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """Per complaint key, the keyed-table row of the latest line.
+def latest_rows(rows: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Per complaint key, the keyed-table row of the latest line, with the columns ``more``.
 
     Latest means greatest (ingested_at, file_name, line_no). A max over a struct led by
     those fields is an ordinary aggregate with a map-side partial step, so a key
     repeated on many lines is reduced before the shuffle, and the result does not
     depend on the order rows are merged in; merging the same rows twice changes nothing.
     """
-    rest = [c for c in KEYED_COLUMNS if c not in ("unique_key", "ingested_at", "file_name", "line_no")]
+    rest = [c for c in KEYED_COLUMNS if c not in ("unique_key", "ingested_at", "file_name", "line_no")] + list(more)
     latest = F.max(F.struct("ingested_at", "file_name", "line_no", *rest)).alias("latest")
     return (
         rows.filter(F.col("unique_key").isNotNull())
         .groupBy("unique_key")
         .agg(latest)
-        .select("unique_key", *[F.col(f"latest.{c}").alias(c) for c in KEYED_COLUMNS if c != "unique_key"])
+        .select("unique_key", *[F.col(f"latest.{c}").alias(c) for c in [*KEYED_COLUMNS[1:], *more]])
     )
 
 
@@ -202,6 +202,12 @@ def upsert_complaints_by_key(lines: DataFrame) -> DataFrame:
     return latest_per_key(parse_complaint_exports(lines).filter("ok"))
 
 
+def current_complaints(lines: DataFrame) -> DataFrame:
+    """Current version of every complaint key: ``unique_key, created_at, incident_zip, latitude, longitude``."""
+    latest = latest_rows(parse_complaint_exports(lines).filter("ok"), more=("latitude", "longitude"))
+    return latest.select("unique_key", "created_at", "incident_zip", "latitude", "longitude")
+
+
 def late_complaints(typed: DataFrame) -> DataFrame:
     """Lines delivered in a file later than the month after their creation month.
 

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from area_analytics.plans import analysis, approx, audit, complaints, followups, ingest, inspections, model, roundtrip
 from area_analytics.operators import profiling
+from area_analytics.operators.regression import least_squares
+from area_analytics.plans import analysis, approx, audit, complaints, followups, incidents, ingest, inspections, model
+from area_analytics.plans import restaurants, risk, roundtrip, surveillance
 from area_analytics.sources import sinks
 from area_analytics.sources.tables import COMPLAINT_LINES, INSPECTION_LINES, StudyTables
 from area_analytics.streaming import analysis as stream_analysis
 from area_analytics.streaming import complaints as stream_complaints
 from area_analytics.streaming import inspections as stream_inspections
 from area_analytics.streaming import runner, upsert
-from area_analytics.workspace import checkpointed, fresh_folder
+from area_analytics.workspace import checkpointed, fresh_folder, stored
 
 
 def _tables(spark: SparkSession, folder: str) -> StudyTables:
@@ -394,3 +396,74 @@ def restaurant_score_trend(spark: SparkSession, folder: str) -> DataFrame:
 def zip_monthly_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Per ZIP and month, complaints created beside that month's inspection scorecard."""
     return followups.zip_monthly_analysis(_clean_complaints(spark, folder), _enriched(spark, folder))
+
+
+# --- restaurants and incidents -------------------------------------------------------------
+
+
+def _typed_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_inspection_exports(_tables(spark, folder).inspection_lines)
+
+
+def _current_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.current_complaints(_tables(spark, folder).complaint_lines)
+
+
+def restaurant_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every restaurant with its latest inspection and posted grade, written as a table."""
+    return stored(restaurants.restaurant_register(_typed_inspections(spark, folder)), "restaurant-register")
+
+
+def violation_recurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per violation code, how often the next inspection cites it again."""
+    return restaurants.violation_recurrence(_typed_inspections(spark, folder))
+
+
+def time_to_high_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How long restaurants stay without a high score, by the grade they start with."""
+    return restaurants.time_to_high_score(_typed_inspections(spark, folder))
+
+
+def trace_complaints_to_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest restaurant of each complaint and its last score before it."""
+    typed = stored(_typed_inspections(spark, folder), "typed-inspections")
+    return incidents.trace_complaints(_current_complaints(spark, folder), typed)
+
+
+def complaint_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of complaints close together in place and time, whatever their ZIP."""
+    return incidents.complaint_clusters(_current_complaints(spark, folder))
+
+
+def inspection_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints near restaurants, week by week around their inspections."""
+    typed = stored(_typed_inspections(spark, folder), "typed-inspections")
+    return incidents.inspection_effect(_current_complaints(spark, folder), typed)
+
+
+def complaint_outbreak_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a ZIP has far more complaints than in the eight weeks before."""
+    return surveillance.outbreak_alerts(_current_complaints(spark, folder))
+
+
+def complaint_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected complaints per ZIP for the coming month, and for the last twelve beside the real ones."""
+    return surveillance.complaint_forecast(_current_complaints(spark, folder))
+
+
+def inspection_risk_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each of the last year's inspections was to end with a high score.
+
+    Side effect: fits the model and saves it under the shared checkpoint folder.
+    """
+    path = fresh_folder(spark, "inspection-risk-model")
+    return risk.inspection_risk_forecast(_typed_inspections(spark, folder), _current_complaints(spark, folder), path)
+
+
+def complaint_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether ZIPs with worse inspections have more complaints, given their number of restaurants."""
+    typed = _typed_inspections(spark, folder)
+    return least_squares(
+        stored(analysis.zip_observations(_analysis(spark, folder), typed), "zip-observations"),
+        "row_count", ["restaurants", "average_score", "critical_percentage"],
+    )
