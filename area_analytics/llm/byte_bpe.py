@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import math
 import os
 from collections.abc import Iterable
 
@@ -29,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _VISIBLE = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
 _CUT = "\x00"
-#: Deterministic states kept at a time.
-MAX_STATES = 80_000
+#: Deterministic states, steps needed once, and pairs of neighbouring tokens kept at a time.
+MAX_STATES, MAX_NEEDED, MAX_NEIGHBOURS = 200_000, 1_000_000, 1_500_000
 #: Ids that are decoded at a time.
 DECODED_TOGETHER = 4096
 
@@ -42,12 +43,12 @@ def read_ranks(text: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, filter(None, text.splitlines()))}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of ``piece`` by merging the neighbours of lowest rank until none is left."""
+def merge(piece: bytes, ranks: dict[bytes, int], below: float = math.inf) -> list[int]:
+    """Ids of ``piece`` by merging the neighbours of lowest rank until none ranks ``below`` that."""
     parts = [piece[i : i + 1] for i in range(len(piece))]
     while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks) * 2), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-        if rank == len(ranks) * 2:
+        rank, at = min((ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+        if rank >= below:
             break
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
@@ -60,6 +61,7 @@ class MergeTransducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.neighbours: dict[int, bool] = {}
+        self.borders: dict[int, dict[int, list[tuple[bytes, float]]]] = {0: {}, -1: {}}
         self.branches: dict[int, int] = {}
         self.ends: dict[int, int] = {}
         for token, rank in ranks.items():
@@ -74,49 +76,119 @@ class MergeTransducer:
         self.states = [start]
         self.numbers = {start: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.needed: set[int] = set()
 
     def encode(self, piece: bytes) -> list[int]:
-        """Ids of one piece; a piece that is a token is that token."""
+        """Ids of one piece; a piece that is a token is that token.
+
+        Most steps past the usual beginnings are taken once and never again. So a step
+        becomes part of the transducer the second time it is needed; the first time, the
+        rest of the piece is read without keeping any states.
+        """
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
         if len(self.states) > MAX_STATES:
             self._restart()
         state, ids, steps = 0, [], self.steps
-        for byte in piece:
+        for i, byte in enumerate(piece):
             step = steps.get(state << 8 | byte)
             if step is None:
+                if state << 8 | byte not in self.needed:
+                    return ids + self._read(state, piece[i:])
                 step = self._determine(state, byte)
             state, emitted = step
             ids += emitted
-        ids += next(pending for node, _, pending in self.states[state] if node == 0)
-        return ids
+        return ids + self._last(self.states[state])
+
+    def _read(self, state: int, rest: bytes) -> list[int]:
+        """Ids of the rest of a piece, from a state on."""
+        if len(self.needed) > MAX_NEEDED:
+            self.needed.clear()
+        self.needed.add(state << 8 | rest[0])
+        guesses, ids = self.states[state], []
+        for byte in rest:
+            guesses, settled = self._next(guesses, byte)
+            ids += settled
+        return ids + self._last(guesses)
+
+    @staticmethod
+    def _last(guesses: tuple[Guess, ...]) -> list[int]:
+        return next(list(pending) for node, _, pending in guesses if node == 0)
 
     def _determine(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Builds the step from ``state`` on ``byte``: the next state and the ids it settles."""
+        following, settled = self._next(self.states[state], byte)
+        step = self.steps[state << 8 | byte] = self._number(following), settled
+        return step
+
+    def _number(self, guesses: tuple[Guess, ...]) -> int:
+        number = self.numbers.setdefault(guesses, len(self.states))
+        if number == len(self.states):
+            self.states.append(guesses)
+        return number
+
+    def _next(self, before: tuple[Guess, ...], byte: int) -> tuple[tuple[Guess, ...], tuple[int, ...]]:
+        """The guesses that outlive one more byte, and the ids on which they agree."""
         guesses: list[Guess] = []
-        for node, last, pending in self.states[state]:
-            node = self.branches.get(node << 8 | byte, -1)
-            if node < 0:
+        branches, ends, neighbours = self.branches, self.ends, self.neighbours
+        open_end = False
+        for node, last, pending in before:
+            node = branches.get(node << 8 | byte)
+            if node is None:
                 continue
             guesses.append((node, last, pending))
-            token = self.ends.get(node)
-            if token is not None and self._follows(last, token):
-                guesses.append((0, token, (*pending, token)))
-        settled = os.path.commonprefix([pending for _, _, pending in guesses])
-        following = tuple(sorted((node, last, pending[len(settled) :]) for node, last, pending in guesses))
-        number = self.numbers.setdefault(following, len(self.states))
-        if number == len(self.states):
-            self.states.append(following)
-        self.steps[state << 8 | byte] = number, settled
-        return number, settled
+            open_end = open_end or not pending
+            token = ends.get(node)
+            if token is not None:
+                follows = neighbours.get(last << 32 | token)
+                if follows is None:
+                    if len(neighbours) > MAX_NEIGHBOURS:
+                        neighbours.clear()
+                    follows = neighbours[last << 32 | token] = self._follows(last, token)
+                if follows:
+                    guesses.append((0, token, (*pending, token)))
+        if open_end:
+            return tuple(guesses), ()
+        settled = guesses[0][2] if len(guesses) == 1 else os.path.commonprefix([pending for _, _, pending in guesses])
+        return tuple([(node, last, pending[len(settled) :]) for node, last, pending in guesses]), settled
 
     def _follows(self, last: int, token: int) -> bool:
-        """Whether merging keeps ``last`` and ``token`` as they are, side by side."""
-        found = self.neighbours.get(last << 32 | token)
+        """Whether merging keeps ``last`` and ``token`` as they are, side by side.
+
+        Each was merged from smaller parts, and only the parts at the border could have
+        merged across it. They do so if that merge ranks before those that took them in; of
+        equal merges, the one further left comes first.
+        """
+        own = self._border(token, 0)
+        if last < 0 or not own:
+            return bool(own)
+        for left, left_until in self._border(last, -1):
+            for right, right_until in own:
+                across = self.ranks.get(left + right)
+                if across is not None and across < left_until and across <= right_until:
+                    return False
+        return True
+
+    def _border(self, token: int, side: int) -> list[tuple[bytes, float]]:
+        """The token and the parts at its first (0) or last (-1) place while it was merged.
+
+        Each comes with the rank of the merge that took it in. Empty if merging a token's own
+        bytes doesn't give the token, which then never occurs.
+        """
+        found = self.borders[side].get(token)
         if found is None:
-            ids = [token] if last < 0 else [last, token]
-            found = merge(b"".join(self.tokens[i] for i in ids), self.ranks) == ids
-            self.neighbours[last << 32 | token] = found
+            part, until, found = self.tokens[token], math.inf, []
+            while True:
+                found.append((part, until))
+                if len(part) == 1:
+                    break
+                until = self.ranks[part]
+                halves = merge(part, self.ranks, below=until)
+                if len(halves) != 2:
+                    found = []
+                    break
+                part = self.tokens[halves[side]]
+            self.borders[side][token] = found
         return found
 
 
