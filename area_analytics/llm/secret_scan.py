@@ -49,7 +49,11 @@ MAX_DOCUMENTS = 20_000
 #: Log-likelihood ratio, in hundredths, from which a run is a secret.
 LEAST_RATIO = 1000
 
+#: Lines whose places are worked out together.
+LINES_TOGETHER = 500
+
 _SPAN = "struct<start:int,end:int,value:string>"
+_FOUND = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
 def _literal(text: str) -> str:
@@ -72,9 +76,37 @@ def _spans(text: str, pattern: str) -> str:
         acc -> acc.spans)"""
 
 
-def _pattern_spans(rule: SecretPattern) -> Column:
+def _pattern_spans(rule: SecretPattern, text: str) -> str:
     value = f"regexp_extract(s.value, {_literal(rule.pattern)}, {rule.value_group})" if rule.value_group else "s.value"
-    return F.expr(f"filter({_spans('text', rule.pattern)}, s -> length({value}) >= {rule.least})")
+    return f"filter({_spans(text, rule.pattern)}, s -> length({value}) >= {rule.least})"
+
+
+def _ratio(value: str, ratios: list[int]) -> str:
+    """SQL for the log-likelihood ratio of a run, whose characters are looked up once each."""
+    pair = f"element_at(array({','.join(map(str, ratios))}), a * {len(ALPHABET) + 1} + b + 1)"
+    return f"""transform(
+        array(transform(split({value}, ''), c -> locate(c, '{ALPHABET}'))),
+        codes -> aggregate(
+            zip_with(slice(codes, 1, size(codes) - 1), slice(codes, 2, size(codes) - 1), (a, b) -> {pair}), 0L, (sum, x) -> sum + x))[0]"""
+
+
+def _line_secrets(line: str, ratios: list[int], least_ratio: int) -> str:
+    """SQL for the secrets of one line, in order. No pattern can match beyond a line's end."""
+    kinds = [rule.kind for rule in PATTERNS]
+    fixed = ", ".join(f"{_pattern_spans(rule, line)} AS {rule.kind}" for rule in PATTERNS)
+    runs = f"filter({_spans(line, RUN)}, s -> {_ratio('s.value', ratios)} >= {least_ratio})"
+    known = f"concat({', '.join(f'found.{kind}' for kind in kinds)})"
+    free = f"filter(found.runs, s -> not exists({known}, k -> k.start < s.end and s.start < k.end))"
+    lists = [*(f"found.{kind}" for kind in kinds), free]
+    ranked = [f"transform({spans}, s -> struct(s.start, {i} AS rank, s.end, '{kind}' AS kind, s.value))" for i, (kind, spans) in enumerate(zip([*kinds, RANDOM_KIND], lists, strict=True))]
+    some = "|".join([*(rule.pattern for rule in PATTERNS), RUN])
+    return f"""if({line} rlike {_literal(some)},
+        transform(array(struct({fixed}, {runs} AS runs)), found -> array_sort(concat({', '.join(ranked)})))[0],
+        cast(array() AS array<{_FOUND}>))"""
+
+
+def _moved(spans: str, by: str) -> str:
+    return f"transform({spans}, s -> struct(s.start + {by} AS start, s.rank, s.end + {by} AS end, s.kind, s.value))"
 
 
 def labelled_strings(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, seed: int = 6) -> DataFrame:
@@ -83,7 +115,8 @@ def labelled_strings(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, s
     What the fixed patterns find is secret; other words of six or more characters are not.
     """
     texts = bounded_sample(documents.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id", max_documents, seed)
-    known = texts.select("text", F.flatten(F.array(*[_pattern_spans(rule) for rule in PATTERNS])).alias("spans"))
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("text"))
+    known = lines.select("text", F.flatten(F.array(*[F.expr(_pattern_spans(rule, "text")) for rule in PATTERNS])).alias("spans"))
     secrets = known.select(F.explode("spans.value").alias("value"))
     secrets = secrets.select(F.regexp_extract("value", r"([A-Za-z0-9+/_.=-]+)$", 1).alias("value"), F.lit(True).alias("is_secret"))
     words = known.where("size(spans) = 0").select(F.explode(F.expr(f"regexp_extract_all(text, {_literal(WORD)}, 0)")).alias("value"))
@@ -98,9 +131,8 @@ def fit_ratios(samples: DataFrame) -> list[int]:
     without samples every ratio is 0.
     """
     size = len(ALPHABET) + 1
-    pairs = samples.select("is_secret", "value", F.explode(F.expr("sequence(1, length(value) - 1)")).alias("i"))
-    letter = "locate(substring(value, {}, 1), '" + ALPHABET + "')"
-    pairs = pairs.where("length(value) > 1").select("is_secret", F.expr(letter.format("i")).alias("a"), F.expr(letter.format("i + 1")).alias("b"))
+    codes = samples.where("length(value) > 1").select("is_secret", F.expr(f"transform(split(value, ''), c -> locate(c, '{ALPHABET}'))").alias("codes"))
+    pairs = codes.select("is_secret", F.expr("inline(zip_with(slice(codes, 1, size(codes) - 1), slice(codes, 2, size(codes) - 1), (a, b) -> struct(a, b)))"))
     counts = {True: [[0.5] * size for _ in range(size)], False: [[0.5] * size for _ in range(size)]}
     for row in pairs.groupBy("is_secret", "a", "b").count().where("is_secret is not null").collect():
         counts[row.is_secret][row.a][row.b] += row["count"]
@@ -115,33 +147,36 @@ def find_secrets(documents: DataFrame, ratios: list[int], least_ratio: int = LEA
     kinds as listed. Matches of one kind don't overlap; those of different kinds may, but
     a run found by the Markov models is left out where a pattern has found something.
     Null and empty texts have an empty array. A column named ``secrets`` is replaced.
+
+    Each line is scanned on its own, so the time grows with the length of a text and not
+    with its square. Places are added up within blocks of lines, then over the blocks.
     """
-    size = len(ALPHABET) + 1
     documents = documents.drop("secrets")
-    kinds = [*(rule.kind for rule in PATTERNS), RANDOM_KIND]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    work = documents.select(F.struct(*documents.columns).alias("row"), text.alias("text"))
-    table = f"array({','.join(map(str, ratios))})"
-    letter = f"locate(substring(s.value, {{}}, 1), '{ALPHABET}')"
-    ratio = f"""aggregate(sequence(1, length(s.value) - 1), 0, (sum, i) ->
-        sum + element_at({table}, {letter.format('i')} * {size} + {letter.format('i + 1')} + 1))"""
-    runs = F.expr(f"filter({_spans('text', RUN)}, s -> {ratio} >= {least_ratio})")
-    work = work.select("row", *[_pattern_spans(rule).alias(rule.kind) for rule in PATTERNS], runs.alias("runs"))
-    known = f"concat({', '.join(rule.kind for rule in PATTERNS)})"
-    free = F.expr(f"filter(runs, s -> not exists({known}, k -> k.start < s.end and s.start < k.end))")
-    work = work.withColumn(RANDOM_KIND, free)
-    ranked = [f"transform({kind}, s -> struct(s.start, {i} AS rank, s.end, '{kind}' AS kind, s.value))" for i, kind in enumerate(kinds)]
-    return work.select("row.*", F.expr(f"array_sort(concat({', '.join(ranked)}))").alias("secrets"))
-
-
-def mask_secrets(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """Replaces each of the ``secrets`` in ``text`` by ``mask``; overlapping ones by one.
-
-    Takes what :func:`find_secrets` returns, without changing texts that hold no secret,
-    and drops the ``secrets`` column.
+    work = documents.select(F.struct(*documents.columns).alias("row"), F.split(text, "\n").alias("lines"))
+    lines = f"transform(lines, line -> struct(length(line) + 1 AS length, {_line_secrets('line', ratios, least_ratio)} AS found))"
+    work = work.select("row", F.expr(lines).alias("lines"))
+    none = f"cast(array() AS array<{_FOUND}>)"
+    block = f"""aggregate(slice(lines, i * {LINES_TOGETHER} + 1, {LINES_TOGETHER}), struct(0 AS length, {none} AS found),
+        (acc, line) -> struct(acc.length + line.length AS length,
+            if(size(line.found) = 0, acc.found, concat(acc.found, {_moved('line.found', 'acc.length')})) AS found))"""
+    work = work.select("row", F.expr(f"transform(sequence(0, (size(lines) - 1) div {LINES_TOGETHER}), i -> {block})").alias("blocks"))
+    placed = f"""aggregate(blocks, struct(0 AS length, cast(array() AS array<array<{_FOUND}>>) AS found),
+        (acc, block) -> struct(acc.length + block.length AS length,
+            if(size(block.found) = 0, acc.found, concat(acc.found, array({_moved('block.found', 'acc.length')}))) AS found),
+        acc -> flatten(acc.found))"""
+    return work.select("row.*", F.expr(placed).alias("secrets"))
+
+
+def mask_secrets(documents: DataFrame, ratios: list[int], mask: str = "[secret]", least_ratio: int = LEAST_RATIO) -> DataFrame:
+    """``documents`` with each secret in ``text`` replaced by ``mask``; overlapping ones by one.
+
+    Finds what :func:`find_secrets` finds. Texts without a secret, null ones included, and
+    all other columns stay as they are.
     """
-    joined = f"""aggregate(secrets, struct(1 AS next, '' AS text), (acc, s) -> if(s.start + 1 < acc.next,
+    joined = f"""aggregate({_line_secrets('line', ratios, least_ratio)}, struct(1 AS next, '' AS text), (acc, s) -> if(s.start + 1 < acc.next,
             struct(greatest(acc.next, s.end + 1) AS next, acc.text AS text),
-            struct(s.end + 1 AS next, concat(acc.text, substring(text, acc.next, s.start + 1 - acc.next), {_literal(mask)}) AS text)),
-        acc -> concat(acc.text, substring(text, acc.next)))"""
-    return scanned.withColumn("text", F.expr(f"if(size(secrets) = 0, text, {joined})")).drop("secrets")
+            struct(s.end + 1 AS next, concat(acc.text, substring(line, acc.next, s.start + 1 - acc.next), {_literal(mask)}) AS text)),
+        acc -> concat(acc.text, substring(line, acc.next)))"""
+    masked = F.expr(f"array_join(transform(split(cast(text AS string), '\\n'), line -> {joined}), '\\n')")
+    return documents.withColumn("text", masked)
