@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from area_analytics.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from area_analytics.llm.queries import pack_documents
-from area_analytics.llm.secret_scan import find_secrets, fit_ratios, labelled_strings, mask_secrets
+from area_analytics.llm.secret_scan import fit_ratios, labelled_strings, mask_secrets
 from area_analytics.llm.simhash_dedup import near_duplicate_groups
 from area_analytics.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
 from area_analytics.workspace import fresh_folder
@@ -53,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps every document, with a mark in place of each secret."""
-    masked = mask_secrets(find_secrets(docs, fit_ratios(labelled_strings(docs))))
+    masked = mask_secrets(docs, fit_ratios(labelled_strings(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
