@@ -208,6 +208,9 @@ class ByteEncoder(PartEncoder):
     def __reduce__(self) -> tuple:
         return type(self), (self.ranks_text,)
 
+    def largest_id(self) -> int:
+        return max(self.transducer.tokens)
+
     def split(self, texts: list[str]) -> pa.ListArray | pa.LargeListArray:
         if any(_CUT in text for text in texts):
             return pa.array([self.pattern.findall(text) for text in texts], type=pa.large_list(pa.large_string()))

@@ -15,16 +15,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from area_analytics.llm.samples import bounded_sample
 from area_analytics.llm.words import WordCache, sums_by_text, word_blocks
+from area_analytics.workspace import stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-#: Documents, words and n-grams of each length from which a model is made, at most.
-MAX_DOCUMENTS, MAX_WORDS, MAX_GRAMS = 20_000, 30_000, 20_000
+#: Documents from which a model is made, and each language's words and n-grams of each length, at most.
+MAX_DOCUMENTS, MAX_WORDS, MAX_GRAMS = 20_000, 10_000, 7_000
 #: Words after which more text adds no more certainty to the score.
 CERTAIN_WORDS = 20
 
@@ -73,11 +74,8 @@ class LanguageScorer:
         """Language and certainty (0 to 1) of each text; ``und`` and 0 without a letter."""
         names, certainty = [], np.zeros(len(texts))
         for block in word_blocks(texts):
-            # A run may consist of numeric signs such as fractions, which aren't letters.
-            spoken = np.fromiter(map(str.isalpha, block.distinct), dtype=np.float32, count=len(block.distinct))
-            rows = np.column_stack([self.cache.rows(block.distinct) * spoken[:, None], spoken])
-            sums = sums_by_text(rows[block.codes], block.counts)
-            best, certainty[block.first : block.last] = choose_language(sums[:, :-1], sums[:, -1])
+            sums = sums_by_text(self.cache.rows(block.distinct)[block.codes], block.counts)
+            best, certainty[block.first : block.last] = choose_language(sums, block.counts)
             names += [UNDETERMINED if i < 0 else self.model.languages[i] for i in best]
         return names, certainty
 
@@ -96,18 +94,20 @@ def fit_language_model(documents: DataFrame, max_documents: int = MAX_DOCUMENTS,
     """A model of the languages in ``lang``, from about ``max_documents`` whole texts.
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``; rows without a text or language
-    teach nothing. Spark counts the sample's words; only the most frequent ones reach the
-    driver, and the n-grams come from these.
+    teach nothing. Spark counts the sample's words; only the most frequent ones of each
+    language reach the driver, so that a rare language keeps its own, and the n-grams come
+    from these.
     """
     labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sample = bounded_sample(labelled, "doc_id", max_documents, seed)
     words = sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
-    by_language = words.groupBy("word", "lang").count()
-    kept = by_language.groupBy("word").agg(
-        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts")
-    )
-    top = kept.orderBy(F.desc("total"), "word").limit(MAX_WORDS).select("word", "counts").collect()
-    return model_from_counts({row.word: row.counts for row in top})
+    by_language = stored(words.groupBy("word", "lang").count(), "word-counts")
+    most = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = by_language.withColumn("place", most).where(F.col("place") <= MAX_WORDS).select("word").distinct()
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for word, lang, count in by_language.join(top, "word", "left_semi").select("word", "lang", "count").collect():
+        counts[word][lang] = count
+    return model_from_counts(counts)
 
 
 def model_from_counts(counts: dict[str, dict[str, int]]) -> LanguageModel:
@@ -127,8 +127,8 @@ def model_from_counts(counts: dict[str, dict[str, int]]) -> LanguageModel:
             padded = f" {word} "
             for i in range(len(padded) - n + 1):
                 found[padded[i : i + n]] += row
-        frequent = sorted(found, key=lambda g: (-found[g].sum(), g))[:MAX_GRAMS]
-        model.grams[n] = _numbered({g: found[g] for g in frequent}, parts)
+        frequent = {g for i in range(len(languages)) for g in sorted(found, key=lambda g: (-found[g][i], g))[:MAX_GRAMS] if found[g][i]}
+        model.grams[n] = _numbered({g: found[g] for g in sorted(frequent)}, parts)
     model.frequencies = np.vstack(parts) if table else None
     return model
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,14 @@ from area_analytics.llm.tokenize import PartEncoder
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_IN_BATCH = 256
-_FILES = "file string, part int, doc_ids array<bigint>, lengths array<bigint>"
+#: Documents listed in one row of the table beside the files, and ids read back by one task (about).
+DOCUMENTS_IN_ROW, IDS_IN_TASK = 1_000, 16_000_000
+_FILES = "file string, part int, place bigint, doc_ids array<bigint>, lengths array<bigint>"
 
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """Length of the sequences and number type of the ids: 16 bits where all ids fit."""
+    """Length of the sequences and number type of the ids: 32 bits if ``wide``, else 16."""
 
     length: int = SEQUENCE_LENGTH
     wide: bool = False
@@ -89,38 +92,42 @@ def write_token_files(documents: DataFrame, encoder: PartEncoder, end_id: int, f
 
     Needs ``doc_id`` and ``text``; a null text is empty, a null ``doc_id`` comes first, and
     rows with one ``doc_id`` follow each other in the order of a hash of their texts.
-    ``folder`` must be reachable by all executors.
+    ``folder`` must be reachable by all executors. By default, ids take 16 bits if all ids
+    of the vocabulary fit; a ``form`` that is too narrow for them is refused.
     """
-    form, shared = form or TokenFormat(), documents.sparkSession.sparkContext.broadcast(encoder)
+    largest = max(encoder.largest_id(), end_id)
+    form = form or TokenFormat(wide=largest > np.iinfo(np.uint16).max)
+    if largest > np.iinfo(form.number).max:
+        raise ValueError(f"ids up to {largest} don't fit into {form.number.itemsize * 8} bits")
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         path = f"{folder}/ids/part-{part:06d}-{uuid.uuid4().hex[:12]}.arrow"
-        doc_ids: list[int | None] = []
-        lengths: list[int] = []
-        writer, waiting, waits = None, [], 0
+        writer, waiting, waits, place = _Writer(path, form), [], 0, 0
         full = SEQUENCES_IN_BATCH * form.length
         for batch in batches:
-            doc_ids += batch.column("doc_id").to_pylist()
+            lengths: list[int] = []
             for ids in shared.value.encode(batch.column("text"), end_id):
                 lengths.append(len(ids))
                 waiting.append(ids.astype(form.number))
                 waits += len(ids)
                 if waits < full:
                     continue
-                writer = writer or _Writer(path, form)
                 joined = np.concatenate(waiting)
                 for start in range(0, waits - full + 1, full):
                     writer.write(joined[start : start + full])
                 waiting, waits = [joined[waits - waits % full :].copy()], waits % full
-        if not doc_ids:
-            return
-        writer = writer or _Writer(path, form)
+            for first in range(0, len(lengths), DOCUMENTS_IN_ROW):
+                some = lengths[first : first + DOCUMENTS_IN_ROW]
+                doc_ids = batch.column("doc_id").slice(first, len(some)).to_pylist()
+                columns = [[path], pa.array([part], pa.int32()), pa.array([place], pa.int64()), [doc_ids], [some]]
+                yield pa.record_batch(columns, names=["file", "part", "place", "doc_ids", "lengths"])
+                place += sum(some)
         if waits:
             writer.write(np.concatenate(waiting))
         writer.close()
-        yield pa.record_batch([[path], pa.array([part], pa.int32()), [doc_ids], [lengths]], names=["file", "part", "doc_ids", "lengths"])
 
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("_hash"))
     # The hash lets a range end within the rows of one doc_id, however many they are.
@@ -129,18 +136,23 @@ def write_token_files(documents: DataFrame, encoder: PartEncoder, end_id: int, f
 
 
 class _Writer:
+    """A file that is created with its first ids."""
+
     def __init__(self, path: str, form: TokenFormat):
-        system, inner = fs.FileSystem.from_uri(path)
-        system.create_dir(inner.rpartition("/")[0], recursive=True)
-        self.form, self.sink = form, system.open_output_stream(inner)
-        self.stream = pa.ipc.new_stream(self.sink, form.schema)
+        self.path, self.form, self.stream = path, form, None
 
     def write(self, ids: np.ndarray) -> None:
+        if self.stream is None:
+            system, inner = fs.FileSystem.from_uri(self.path)
+            system.create_dir(inner.rpartition("/")[0], recursive=True)
+            self.sink = system.open_output_stream(inner)
+            self.stream = pa.ipc.new_stream(self.sink, self.form.schema)
         self.stream.write_batch(self.form.batch(ids))
 
     def close(self) -> None:
-        self.stream.close()
-        self.sink.close()
+        if self.stream is not None:
+            self.stream.close()
+            self.sink.close()
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,25 +162,27 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     32-bit numbers.
     """
     files = spark.read.schema(_FILES).parquet(f"{folder.rstrip('/')}/files")
-    sizes = files.select("part", F.expr("aggregate(lengths, 0L, (sum, n) -> sum + n)").alias("size"))
-    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row for each file
-    placed = files.join(sizes.select("part", before.alias("before")), "part").repartition("part")
+    files = files.withColumn("size", F.expr("aggregate(lengths, 0L, (sum, n) -> sum + n)"))
+    sizes = files.groupBy("part").agg(F.sum("size").alias("ids"))
+    before = F.sum("ids").over(Window.orderBy("part")) - F.col("ids")  # one row for each file
+    total = files.agg(F.count("*").alias("rows"), F.sum("size").alias("ids")).first()
+    # The table of files is small, so its rows are dealt by the ids that they stand for.
+    tasks = max((total.ids or 0) // IDS_IN_TASK, min(total.rows, spark.sparkContext.defaultParallelism), 1)
+    placed = files.join(sizes.select("part", before.alias("before")), "part")
+    placed = placed.repartition(int(tasks), F.col("part"), F.expr(f"place div {IDS_IN_TASK}")).sortWithinPartitions("part", "place")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = lru_cache(1)(SequenceFile)
         for batch in batches:
             for row in batch.to_pylist():
-                source, start = SequenceFile(row["file"]), 0
-                lengths = row["lengths"]
-                for first in range(0, len(lengths), 1000):
-                    some = lengths[first : first + 1000]
-                    starts = start + np.cumsum([0, *some])
-                    ids = [source.span(int(a), n).astype("<u4").tobytes() for a, n in zip(starts, some, strict=False)]
-                    start = int(starts[-1])
-                    columns = [row["doc_ids"][first : first + 1000], starts[:-1] + row["before"], some, ids]
-                    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                    arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
-                    yield pa.record_batch(arrays, names=["doc_id", "start", "n_tokens", "ids"])
-
-    return placed.select("file", "doc_ids", "lengths", "before").mapInArrow(
+                source, lengths = opened(row["file"]), row["lengths"]
+                starts = row["place"] + np.cumsum([0, *lengths[:-1]])
+                ids = [source.span(int(start), n).astype("<u4").tobytes() for start, n in zip(starts, lengths, strict=True)]
+                columns = [row["doc_ids"], starts + row["before"], lengths, ids]
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
+                yield pa.record_batch(arrays, names=["doc_id", "start", "n_tokens", "ids"])
+
+    return placed.select("file", "place", "doc_ids", "lengths", "before").mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )

@@ -47,6 +47,10 @@ class PartEncoder:
     def encode_parts(self, parts: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
+    def largest_id(self) -> int:
+        """The largest id of the vocabulary."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.known = pa.array([], type=pa.large_string())
         self.starts = np.zeros(1024, dtype=np.int64)
@@ -124,6 +128,11 @@ class TextEncoder(PartEncoder):
         usual = self.encode_parts(probes)
         self.plain_words = usual == [self._encode_word(word) for word in probes]
 
+    def largest_id(self) -> int:
+        if self.tokenizer is None:
+            self._load()
+        return max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+
     def _encode_word(self, word: str) -> list[int]:
         """Ids of a word that normalization leaves alone, straight from the model."""
         seen = word if word.isascii() else word.translate(self.spelling)

@@ -8,13 +8,17 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
+from area_analytics.llm import token_files
 from area_analytics.llm.bin_completion import best_fit_decreasing, pack_counts
 from area_analytics.llm.byte_bpe import SPLIT_PATTERN, ByteEncoder, StreamingDecoder, encode_and_decode, read_ranks
 from area_analytics.llm.packing import pack_pieces, token_pieces
-from area_analytics.llm.token_files import SEQUENCE_LENGTH, SequenceFile, read_token_files, write_token_files
-from area_analytics.llm.tokenize import TextEncoder, tokenizer_path
+from area_analytics.llm.token_files import SEQUENCE_LENGTH, SequenceFile, TokenFormat, read_token_files, write_token_files
+from area_analytics.llm.tokenize import PartEncoder, TextEncoder, tokenizer_path
 
 from .conftest import odd_texts
 
@@ -66,6 +70,39 @@ def test_sequences_are_read_without_their_neighbours(documents, encoder, scratch
     assert mask.sum() == len(expected) % SEQUENCE_LENGTH and not last[~mask].any()
 
 
+def test_token_files_are_read_back_by_several_tasks(documents, encoder, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_IN_ROW", 3)
+    monkeypatch.setattr(token_files, "IDS_IN_TASK", 2_000)
+    write_token_files(documents, encoder, 2, f"{scratch}/files")
+    found = read_token_files(documents.sparkSession, f"{scratch}/files").withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 1
+    texts = {doc_id: ids for doc_id, ids in zip(range(39), library_ids(odd_texts(), 2), strict=True)}
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == texts[r.doc_id] for r in found if r.doc_id is not None)
+    assert sum(r.n_tokens for r in found) == max(r.start + r.n_tokens for r in found)
+
+
+class WideEncoder(PartEncoder):
+    """A made-up vocabulary of 70,000 ids, one for each number."""
+
+    def largest_id(self):
+        return 70_000
+
+    def split(self, texts):
+        return pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+
+    def encode_parts(self, parts):
+        return [[int(part)] if part else [] for part in parts]
+
+
+def test_large_ids_come_back_whole(spark, scratch):
+    texts = spark.createDataFrame([(1, "65535 65536 70000"), (2, None)], "doc_id bigint, text string")
+    write_token_files(texts, WideEncoder(), 69_999, f"{scratch}/wide")
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read_token_files(spark, f"{scratch}/wide").collect()}
+    assert found == {1: [65535, 65536, 70000, 69999], 2: [69999]}
+    with pytest.raises(ValueError, match="16 bits"):
+        write_token_files(texts, WideEncoder(), 2, f"{scratch}/narrow", TokenFormat())
+
+
 def test_empty_tables(no_documents, encoder, byte_encoder, scratch):
     write_token_files(no_documents, encoder, 2, f"{scratch}/none")
     assert read_token_files(no_documents.sparkSession, f"{scratch}/none").count() == 0
