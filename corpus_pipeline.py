@@ -16,43 +16,61 @@ from area_analytics.llm.queries import pack_documents
 from area_analytics.llm.secret_scan import fit_ratios, labelled_strings, mask_secrets
 from area_analytics.llm.simhash_dedup import near_duplicate_groups
 from area_analytics.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
-from area_analytics.workspace import fresh_folder
+from area_analytics.workspace import fresh_folder, stored
 
 #: Share of the evidence that a document's language needs; less is no language at all.
 LEAST_CERTAINTY = 0.5
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """The id and text to work on, and the whole row in a column of its own.
+
+    So no column that a job adds can meet one that the documents came with.
+    """
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("given"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents below the toxicity threshold, by a model of the labelled ones."""
+    """Keeps documents below the toxicity threshold, by a model of the labelled ones.
+
+    Null and empty texts hold nothing toxic and stay; so does everything if the labels don't
+    cover texts of both kinds.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_toxicity(docs, fit_toxicity_model(docs, labels))
-    return scored.where(F.col("toxicity") < THRESHOLD).select(docs.columns)
+    scored = score_toxicity(_aside(docs), fit_toxicity_model(docs, labels))
+    return scored.where((F.col("toxicity") < THRESHOLD) | (F.coalesce("text", F.lit("")) == "")).select("given.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose text is clearly in one of the corpus's languages."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Keeps documents whose text is clearly in one of the corpus's languages.
+
+    Null and empty texts and texts without letters are in none and go. If no document says
+    its language, there is nothing to tell them by, and all stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(_aside(docs), model)
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= LEAST_CERTAINTY)
-    return found.where(clear).select(docs.columns)
+    return found.where(clear).select("given.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of near copies: the one with the smallest id, if any has one.
 
     Rows are told apart by a number of their own, since ids may be missing or repeated. It
-    is stored with them: computed again, it could fall to another row.
+    is stored with them: computed again, it could fall to another row. Texts without words,
+    null ones included, are copies of each other.
     """
-    folder = fresh_folder(spark, "numbered_documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    numbered = spark.read.parquet(folder)
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    numbered = stored(_aside(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     groups = near_duplicate_groups(numbered.select(name.alias("doc_id"), "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id._row")
-    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id != component_id").select("doc_id.row")
+    return numbered.join(copies, "row", "left_anti").select("given.*")
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every document, with a mark in place of each secret."""
+    """Keeps every document, with a mark in place of each secret; null and empty texts stay so."""
     masked = mask_secrets(docs, fit_ratios(labelled_strings(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
