@@ -87,11 +87,11 @@ def similar_sets(sets: DataFrame, first: DataFrame, texts: DataFrame, shingle_wo
     joined by about as many comparisons as it has members.
     """
     links = None
-    signed = sets.select(F.explode("signatures").alias("signature"), "node").withColumn("used", F.array("signature"))
+    signed, subsets = sets.select(F.explode("signatures").alias("signature"), "node"), None
     for level in range(1, LARGEST_SUBSET + 1):
         shared = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
         shared = stored(shared.where("pivot != last").drop("last"))
-        met = stored(signed.join(shared, "signature").dropDuplicates(["signature", "node"]))
+        met = stored(signed.join(shared, "signature").distinct())
         pairs = met.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
         found = _compared(pairs, first, texts, shingle_words, percent)
         links = found if links is None else links.unionByName(found)
@@ -116,10 +116,12 @@ def similar_sets(sets: DataFrame, first: DataFrame, texts: DataFrame, shingle_wo
             break
         more = sets.select("node", F.concat("signatures", F.col("further")[level - 1]).alias("more")).dropDuplicates(["node"])
         # Subsets are built in ascending order, so that each is built once.
+        crowded = crowded.withColumn("used", F.array("signature")) if subsets is None else crowded.join(subsets, "signature")
         later = F.expr("filter(more, x -> x > element_at(used, -1))")
-        signed = crowded.join(more, "node").select("node", "used", F.explode(later).alias("next"))
-        signed = signed.select("node", F.concat("used", F.array("next")).alias("used"))
-        signed = signed.select(F.xxhash64("used").alias("signature"), "node", "used")
+        longer = crowded.join(more, "node").select("node", "used", F.explode(later).alias("next"))
+        longer = longer.select("node", F.concat("used", F.array("next")).alias("used"))
+        signed = stored(longer.select(F.xxhash64("used").alias("signature"), "node", "used"))
+        signed, subsets = signed.drop("used"), signed.select("signature", "used").dropDuplicates(["signature"])
     return links
 
 

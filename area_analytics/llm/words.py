@@ -13,7 +13,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Python counts signs such as fractions and raised digits as parts of a word.
+# Python counts signs such as fractions and raised digits as parts of a word. Leaving them
+# out from the start makes the pattern slow, so only the few words with one are cut again.
+_WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 _LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 #: Bytes of text whose words are held at once; a longer text is held alone.
@@ -52,14 +54,22 @@ def text_blocks(texts: Sequence[str | None] | pa.Array, max_bytes: int = BLOCK_B
 def word_blocks(texts: Sequence[str | None] | pa.Array) -> Iterator[WordBlock]:
     """The lower-cased runs of letters of whole texts; null is a text without words."""
     for first, block in text_blocks(texts):
-        words = [_LETTERS.findall(text.lower()) for text in block]
+        words = [_WORD.findall(text.lower()) for text in block]
+        codes, distinct = pd.factorize(_flat(words))
+        if not all(map(str.isalpha, distinct)):
+            signed = {word for word in distinct if not word.isalpha()}
+            words = [own if signed.isdisjoint(own) else [part for word in own for part in _LETTERS.findall(word)] for own in words]
+            codes, distinct = pd.factorize(_flat(words))
         counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        flat = np.empty(int(counts.sum()), dtype=object)
-        flat[:] = list(chain.from_iterable(words))
-        codes, distinct = pd.factorize(flat)
         yield WordBlock(first, first + len(block), counts, codes, list(distinct))
 
 
+def _flat(words: list[list[str]]) -> np.ndarray:
+    flat = np.empty(sum(map(len, words)), dtype=object)
+    flat[:] = list(chain.from_iterable(words))
+    return flat
+
+
 class WordCache:
     """Results of a function of one word, kept for the words met so far.
 
