@@ -132,3 +132,8 @@ def _creative_commons() -> list[tuple[str, str]]:
 
 #: License and wording; a license has many.
 WORDINGS = [*_LONG, *_gnu(), *_creative_commons(), *((key, text) for key, names in _NAMES.items() for name in names for text in _short(name))]
+
+#: Further identifiers that SPDX marks may name.
+OTHER_LICENSES = """AFL-3.0 Artistic-1.0 Artistic-2.0 BlueOak-1.0.0 BSD-1-Clause BSD-4-Clause CDDL-1.0 CDDL-1.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0
+    EUPL-1.1 EUPL-1.2 GFDL-1.2 GFDL-1.3 GPL-1.0 LGPL-2.0 LPPL-1.3c MIT-0 MPL-1.0 MPL-1.1 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 OFL-1.1
+    OpenSSL OSL-3.0 PHP-3.01 PostgreSQL PSF-2.0 Python-2.0 Ruby Unicode-3.0 UPL-1.0 Vim W3C WTFPL X11 ZPL-2.1""".split()
