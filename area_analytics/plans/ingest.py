@@ -82,6 +82,10 @@ def _field(i: int) -> Column:
     return F.nullif(F.col(f"p.f{i}"), F.lit(""))
 
 
+def _has_key(header_key: str) -> Column:
+    return F.coalesce(F.col("p.f0") == header_key, F.lit(False))
+
+
 def _well_formed() -> Column:
     # An empty line parses as all-null without a malformed marker; it has one field.
     return F.col("p._malformed").isNull() & (F.col("text") != "")
@@ -89,8 +93,14 @@ def _well_formed() -> Column:
 
 def parse_complaint_exports(lines: DataFrame) -> DataFrame:
     """Every non-empty, non-header complaint line, parsed, with ``ok`` marking the right shape."""
+    return _all_complaint_lines(lines).filter(~F.col("skip")).drop("skip")
+
+
+def _all_complaint_lines(lines: DataFrame) -> DataFrame:
+    """Every complaint line, parsed, with ``skip`` marking empty and header lines."""
     parsed = _parsed(lines, COMPLAINT_FIELD_COUNT, ["line_id", "file_name", "line_no", "ingested_at"])
-    return parsed.filter((F.col("text") != "") & ~F.coalesce(F.col("p.f0") == COMPLAINT_HEADER_KEY, F.lit(False))).select(
+    return parsed.select(
+        (F.coalesce(F.col("text") == "", F.lit(True)) | _has_key(COMPLAINT_HEADER_KEY)).alias("skip"),
         "line_id",
         "file_name",
         "line_no",
@@ -122,12 +132,18 @@ def complaint_quarantine(lines: DataFrame) -> DataFrame:
 
 def parse_inspection_exports(lines: DataFrame) -> DataFrame:
     """Every non-header inspection line, parsed, with ``ok`` marking the right shape."""
+    return _all_inspection_lines(lines).filter(~F.col("skip")).drop("skip")
+
+
+def _all_inspection_lines(lines: DataFrame) -> DataFrame:
+    """Every inspection line, parsed, with ``skip`` marking header lines."""
     parsed = _parsed(lines, INSPECTION_FIELD_COUNT, ["line_id", "file_name"])
 
     def date(i: int) -> Column:
         return F.to_date(ty.to_timestamp(_field(i), ty.EXPORT_DATE))
 
-    return parsed.filter(~F.coalesce(F.col("p.f0") == INSPECTION_HEADER_KEY, F.lit(False))).select(
+    return parsed.select(
+        _has_key(INSPECTION_HEADER_KEY).alias("skip"),
         "line_id",
         "file_name",
         "value",
@@ -171,6 +187,7 @@ KEYED_COLUMNS = [
     "borough",
     "line_id",
 ]
+KEYED_SCHEMA = T.StructType([T.StructField("line_no", T.IntegerType()) if c == "line_no" else COMPLAINT_SCHEMA[c] for c in KEYED_COLUMNS])
 CURRENT_COLUMNS = ["unique_key", "created_at", "closed_at", "status", "incident_zip", "borough", "file_name", "line_id"]
 
 
@@ -224,7 +241,7 @@ def late_complaints(typed: DataFrame) -> DataFrame:
 
 # --- jobs -------------------------------------------------------------------------------
 
-TYPED, QUARANTINED = "typed", "quarantined"
+TYPED, QUARANTINED, SKIPPED = "typed", "quarantined", "skipped"
 
 
 def _write_both(parsed: DataFrame, columns: list[str], root: str) -> None:
@@ -232,12 +249,13 @@ def _write_both(parsed: DataFrame, columns: list[str], root: str) -> None:
 
     Both land in one folder per export file, told apart by ``outcome``. Dynamic partition
     overwrite replaces the folders of the files in a run, so re-ingesting a corrected file
-    leaves neither old rows nor old quarantined lines of it.
+    leaves neither old rows nor old quarantined lines of it. Header and empty lines leave
+    a mark without content, so that this holds for a file with nothing else in it.
     """
-    outcome = F.when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINED))
+    outcome = F.when(F.col("skip"), F.lit(SKIPPED)).when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINED))
     rows = parsed.select(
         *[c for c in columns if c != "file_name"],
-        F.when(~F.col("ok"), F.col("value")).alias("value"),
+        F.when(~F.col("ok") & ~F.col("skip"), F.col("value")).alias("value"),
         outcome.alias("outcome"),
         "file_name",
     )
@@ -251,12 +269,12 @@ def _write_both(parsed: DataFrame, columns: list[str], root: str) -> None:
 
 def ingest_complaints_job(lines: DataFrame, root: str) -> None:
     """Write typed complaints and quarantined lines under ``root`` in one pass."""
-    _write_both(parse_complaint_exports(lines), COMPLAINT_SCHEMA.fieldNames(), root)
+    _write_both(_all_complaint_lines(lines), COMPLAINT_SCHEMA.fieldNames(), root)
 
 
 def ingest_inspections_job(lines: DataFrame, root: str) -> None:
     """Write typed inspections and quarantined lines under ``root`` in one pass."""
-    _write_both(parse_inspection_exports(lines), INSPECTION_SCHEMA.fieldNames(), root)
+    _write_both(_all_inspection_lines(lines), INSPECTION_SCHEMA.fieldNames(), root)
 
 
 def read_ingested(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

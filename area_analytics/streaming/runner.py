@@ -74,10 +74,21 @@ def replace_table(path: str) -> Callable[[DataFrame, int], None]:
     A version becomes visible to :func:`read_current` only once its write committed, so
     readers never see a half-written table. Replaying a batch after a restart rewrites
     its own version with the same result.
+
+    The newest two versions stay, so that a reader can finish with the one it opened; older
+    ones that this writer made are removed. Versions of earlier runs are left alone.
     """
+    made: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_folder(path, batch_id))
+        folder = version_folder(path, batch_id)
+        hpath, fs = _fs(batch.sparkSession, folder)
+        new = not fs.exists(hpath)
+        batch.write.mode("overwrite").parquet(folder)
+        if new:
+            made.append(folder)
+        while len(made) > 2:
+            fs.delete(_fs(batch.sparkSession, made.pop(0))[0], True)
 
     return write
 

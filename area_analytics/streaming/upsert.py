@@ -1,86 +1,27 @@
 """Keyed complaint table merged export file by export file, resumable.
 
-Each micro batch takes the next export file(s) from the landing folder and parses them.
-The current version of a complaint key is its latest line (by ingest time, then file
-name, then line number). That rule is a maximum, so merging is order-independent and
-merging a file twice changes nothing, which keeps the table log-structured and cheap:
-
-* every batch writes only its own rows reduced to one per key, as ``delta/b<batch>``;
-* every ``compact_every`` batches, the last base and the deltas after it are reduced
-  again into a new base ``base/b<batch>``;
-* a reader takes the newest base and the deltas after it and reduces them per key.
-
-A batch therefore costs work in proportion to its own size, and only compaction reads
-the whole table. The stream's checkpoint records which files each batch consumed;
-after a stop, the restart replays at most the unfinished batch, which rewrites its own
-folders, so no file is lost or applied twice. Older folders are left in place.
+A stream parses export lines as their files land and appends the typed rows with Spark's
+own file sink, which writes each of them once however often it is stopped. The current
+version of a complaint key is its latest line (by ingest time, then file name, then line
+number), taken when the table is read. That rule is a maximum, so the order in which files
+are merged doesn't matter, and merging a file twice changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from area_analytics.plans.ingest import CURRENT_COLUMNS, KEYED_COLUMNS, latest_rows, parse_complaint_exports
-from area_analytics.streaming.runner import committed_versions, version_folder
-
-DELTA, BASE = "delta", "base"
-COMPACT_EVERY = 8
-
-
-def committed(spark: SparkSession, table_root: str, kind: str) -> list[int]:
-    """Batch ids of the complete ``kind`` folders (delta or base), ascending."""
-    return committed_versions(spark, f"{table_root.rstrip('/')}/{kind}")
-
-
-def folder(table_root: str, kind: str, batch_id: int) -> str:
-    return version_folder(f"{table_root.rstrip('/')}/{kind}", batch_id)
-
-
-def _reduced(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame | None:
-    """Newest base and the deltas after it (up to batch ``upto``), reduced per key.
-
-    A compaction never reads its own base, which it may be writing a second time.
-    """
-    bases = [b for b in committed(spark, table_root, BASE) if upto is None or b < upto]
-    start = bases[-1] if bases else -1
-    deltas = [d for d in committed(spark, table_root, DELTA) if d > start and (upto is None or d <= upto)]
-    paths = ([folder(table_root, BASE, start)] if bases else []) + [folder(table_root, DELTA, d) for d in deltas]
-    if not paths:
-        return None
-    return latest_rows(spark.read.parquet(*paths).select(*KEYED_COLUMNS))
-
-
-def merge_batch(table_root: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function merging a batch of export lines into the keyed table."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_complaint_exports(batch).filter("ok").select(*KEYED_COLUMNS)
-        latest_rows(rows).write.mode("overwrite").parquet(folder(table_root, DELTA, batch_id))
-        if (batch_id + 1) % compact_every == 0:
-            compacted = _reduced(batch.sparkSession, table_root, upto=batch_id)
-            compacted.write.mode("overwrite").parquet(folder(table_root, BASE, batch_id))
-
-    return merge
-
-
-def start_merge(
-    lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
-) -> StreamingQuery:
-    """Start merging a stream of export lines into the keyed table at ``table_root``."""
-    writer = lines.writeStream.foreachBatch(merge_batch(table_root, compact_every)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+from area_analytics.plans.ingest import KEYED_COLUMNS, KEYED_SCHEMA, latest_per_key, parse_complaint_exports
+from area_analytics.streaming.runner import start_append
 
 
-def read_keyed_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The keyed table with its ordering fields, or None before the first merge."""
-    return _reduced(spark, table_root)
+def start_merge(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start merging a stream of export lines into the complaint versions at ``table``."""
+    rows = parse_complaint_exports(lines).filter("ok AND unique_key IS NOT NULL").select(*KEYED_COLUMNS)
+    return start_append(rows, table, checkpoint, available_now)
 
 
-def current_complaints(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The keyed table as reported: one current row per complaint key."""
-    table = read_keyed_table(spark, table_root)
-    return None if table is None else table.select(*CURRENT_COLUMNS)
+def current_complaints(spark: SparkSession, table: str) -> DataFrame:
+    """One current row per complaint key; none if no export has been merged yet."""
+    return latest_per_key(spark.read.schema(KEYED_SCHEMA).parquet(table))

@@ -247,3 +247,5 @@ def test_corrected_export_leaves_no_old_rows(spark, scratch):
     ingest.ingest_complaints_job(line_table(spark, header_and([good, good])), f"{scratch}/t")
     assert ingest.read_quarantine(spark, f"{scratch}/t").count() == 0
     assert ingest.read_ingested(spark, f"{scratch}/t", ingest.COMPLAINT_SCHEMA).count() == 2
+    ingest.ingest_complaints_job(line_table(spark, header_and([])), f"{scratch}/t")
+    assert ingest.read_ingested(spark, f"{scratch}/t", ingest.COMPLAINT_SCHEMA).count() == 0

@@ -143,7 +143,8 @@ def test_command_line_ingest_rerun_and_merge(spark, source, scratch, command_lin
 
     merged = f"{scratch}/merged"
     command_line(["merge-complaints", source, merged])
+    versions = spark.read.parquet(f"{merged}/table").count()
     command_line(["merge-complaints", source, merged])  # resumes; nothing new to merge
-    assert upsert.committed(spark, f"{merged}/table", upsert.DELTA) == [0]
+    assert spark.read.parquet(f"{merged}/table").count() == versions
     want = study.upsert_complaints_by_key(spark, source).collect()
     assert rows_of(upsert.current_complaints(spark, f"{merged}/table").collect()) == rows_of(want)

@@ -130,18 +130,15 @@ def _upsert_rows():
     ]
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 8])
 @pytest.mark.parametrize("order", [["export_a.csv", "export_b.csv", "export_c.csv"], ["export_c.csv", "export_a.csv", "export_b.csv"]])
-def test_keyed_merge_is_order_independent_and_resumable(spark, scratch, order, compact_every):
+def test_keyed_merge_is_order_independent_and_resumable(spark, scratch, order):
     rows = _upsert_rows()
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
-    for i, name in enumerate(order):
+    for name in order:
         # Files land one after another; the merge stops after each and resumes.
         _land(spark, rows, landing, [name])
         lines = runner.line_stream(spark, f"{landing}/*", files_per_batch=1)
-        runner.run(upsert.start_merge(lines, table, ckpt, compact_every=compact_every))
-        assert upsert.committed(spark, table, upsert.DELTA) == list(range(i + 1))
-        assert len(upsert.committed(spark, table, upsert.BASE)) == (i + 1) // compact_every
+        runner.run(upsert.start_merge(lines, table, ckpt))
     merged = upsert.current_complaints(spark, table)
     expected = ingest.upsert_complaints_by_key(spark.createDataFrame(rows, LINE_COLUMNS))
     assert rows_of(merged.collect()) == rows_of(expected.collect())
@@ -149,6 +146,14 @@ def test_keyed_merge_is_order_independent_and_resumable(spark, scratch, order, c
     assert status == {1: "Closed", 2: "Assigned", 3: "Open"}
 
 
+def test_merge_of_exports_without_complaints(spark, scratch):
+    rows = [r for r in _upsert_rows() if not r[3]]
+    landing, table = f"{scratch}/landing", f"{scratch}/table"
+    _land(spark, rows, landing, ["export_c.csv"])
+    runner.run(upsert.start_merge(runner.line_stream(spark, f"{landing}/*", 1), table, f"{scratch}/ckpt"))
+    assert upsert.current_complaints(spark, table).count() == 0
+
+
 def test_merging_a_file_twice_changes_nothing(spark, scratch):
     rows = _upsert_rows()
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
@@ -202,3 +207,13 @@ def test_readers_skip_an_unfinished_version(spark, scratch):
     assert [tuple(r) for r in runner.read_current(spark, table).collect()] == [(1, 5)]
     empty = runner.read_current(spark, f"{scratch}/none", "zip int, row_count bigint")
     assert empty.count() == 0 and empty.columns == ["zip", "row_count"]
+
+
+def test_writer_removes_only_its_own_old_versions(spark, scratch):
+    table = f"{scratch}/table"
+    for first in (0, 4):  # two runs of four batches
+        write = runner.replace_table(table)
+        for batch in range(first, first + 4):
+            write(spark.createDataFrame([(1, batch)], "zip int, row_count bigint"), batch)
+    assert runner.committed_versions(spark, table) == [2, 3, 6, 7]
+    assert [tuple(r) for r in runner.read_current(spark, table).collect()] == [(1, 7)]
