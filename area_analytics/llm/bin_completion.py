@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 Filling = tuple[int, ...]
 Packing = list[tuple[Filling, int]]
@@ -19,12 +20,13 @@ def pack_counts(counts: dict[int, int], capacity: int, max_nodes: int | None = N
 
     The best-fit-decreasing packing is the first incumbent. If it needs more bins than a
     lower bound, bins are filled as full as possible around the longest items. If that isn't
-    enough either, a branch-and-bound search takes
-    the largest or the most frequent item left, tries the ways to complete its bin (least
-    waste first) in as many bins as the counts allow, and packs the rest by best fit: a
-    better packing becomes the incumbent. Branches whose waste leaves no room for a better
-    packing are cut. The search looks at ``max_nodes`` nodes at most, by default 1,000 and
-    one for each length, and keeps the incumbent then.
+    enough either, a branch-and-bound search takes the longest item left, tries every
+    undominated filling around it (least waste first, in as many bins as the counts allow
+    and then in fewer), and packs the rest by best fit: a better packing becomes the
+    incumbent. Fillings whose waste leaves no room for a better packing are cut. A search
+    that ends by itself has proved its incumbent the best there is. It looks at
+    ``max_nodes`` nodes at most, by default 1,000 and one for each length, and keeps the
+    incumbent then.
     """
     counts = {length: n for length, n in counts.items() if n > 0}
     total = sum(length * n for length, n in counts.items())
@@ -34,27 +36,40 @@ def pack_counts(counts: dict[int, int], capacity: int, max_nodes: int | None = N
         if _bins(best) > bound:
             best = min(best, fill_evenly(counts, capacity, by_amount), key=_bins)
     best_bins = _bins(best)
-    # Each open node is a state and the filling to apply to it.
-    open_nodes: list[tuple[dict[int, int], Packing, int, Filling]] = [(counts, [], 0, ())]
+
+    # The nodes from the root to the one at hand: what is left there, what is packed, its
+    # waste, and the fillings to try next.
+    path = [(counts, [], 0, _options(counts, capacity))]
     for _ in range(1000 + len(counts) if max_nodes is None else max_nodes):
-        if best_bins <= bound or not open_nodes:
+        if best_bins <= bound or not path:
             break
-        left, done, waste, filling = open_nodes.pop()
-        if filling:
-            left, times = _without(left, filling)
-            done, waste = [*done, (filling, times)], waste + times * (capacity - sum(filling))
-        if waste > (best_bins - 1) * capacity - total:
+        left, done, waste, options = path[-1]
+        spare = (best_bins - 1) * capacity - total - waste
+        filling, times = next(options, ((), 0))
+        # Later fillings waste no less than this one.
+        if not times or capacity - sum(filling) > spare:
+            path.pop()
+            continue
+        added = times * (capacity - sum(filling))
+        if added > spare or dominated(filling, capacity, left):
             continue
+        left, done, waste = _without(left, filling, times), [*done, (filling, times)], waste + added
         packed = best_fit_decreasing(left, capacity)
         if _bins(done) + _bins(packed) < best_bins:
             best = [*done, *packed]
             best_bins = _bins(best)
         if left:
-            tried = dict.fromkeys(completions(left, capacity, max(left)) + completions(left, capacity, most_frequent(left)))
-            open_nodes += [(left, done, waste, filling) for filling in sorted(tried, key=sum)]
+            path.append((left, done, waste, _options(left, capacity)))
     return best
 
 
+def _options(counts: dict[int, int], capacity: int) -> Iterator[tuple[Filling, int]]:
+    """Each filling around the longest item, in as many bins as possible and then in fewer."""
+    for filling in fillings_around(max(counts), counts, capacity):
+        for times in range(_most_bins(counts, filling), 0, -1):
+            yield filling, times
+
+
 def fewest_possible(counts: dict[int, int], capacity: int) -> int:
     """A lower bound for the bins: by total length, and by how many long items share one.
 
@@ -71,17 +86,27 @@ def fewest_possible(counts: dict[int, int], capacity: int) -> int:
     return bound
 
 
-def most_frequent(counts: dict[int, int]) -> int:
-    """The length with the most items, the longest of several."""
-    return max(counts, key=lambda length: (counts[length], length))
+def _most_bins(counts: dict[int, int], filling: Filling) -> int:
+    """How many bins can be filled this way."""
+    return min(counts[length] // n for length, n in Counter(filling).items())
 
 
-def _without(counts: dict[int, int], filling: Filling) -> tuple[dict[int, int], int]:
-    """What is left when as many bins as possible are filled this way, and their number."""
+def _without(counts: dict[int, int], filling: Filling, times: int) -> dict[int, int]:
+    """What is left when ``times`` bins are filled this way."""
     need = Counter(filling)
-    times = min(counts[length] // n for length, n in need.items())
     rest = {length: n - times * need[length] for length, n in counts.items()}
-    return {length: n for length, n in rest.items() if n}, times
+    return {length: n for length, n in rest.items() if n}
+
+
+def _reached(sums: int, length: int, most: int, room: int) -> int:
+    """The sums, as bits of a number, that up to ``most`` more items of a length make of ``sums``."""
+    step = 1
+    while most > 0:
+        taken = min(step, most)
+        sums |= sums << (taken * length) & (1 << (room + 1)) - 1
+        most -= taken
+        step *= 2
+    return sums
 
 
 def fill_evenly(counts: dict[int, int], capacity: int, by_amount: bool) -> Packing:
@@ -97,7 +122,8 @@ def fill_evenly(counts: dict[int, int], capacity: int, by_amount: bool) -> Packi
         length = max(counts)
         share = min(-(-counts[length] // -(-total // capacity)), capacity // length)
         filling = fullest(counts, capacity, (length,) * share, by_amount)
-        counts, times = _without(counts, filling)
+        times = _most_bins(counts, filling)
+        counts = _without(counts, filling, times)
         packing.append((filling, times))
         total -= times * sum(filling)
     return packing
@@ -110,18 +136,12 @@ def fullest(counts: dict[int, int], capacity: int, start: Filling, by_amount: bo
     that can be reached with the lengths before each one are the bits of a number.
     """
     room = capacity - sum(start)
-    every = (1 << (room + 1)) - 1
     reached, sums = 1, []
     fitting = [length for length in counts if length <= room]
     for length in sorted(fitting, key=lambda length: (counts[length] * length if by_amount else 0, length)):
         most = min(counts[length] - start.count(length), room // length)
         sums.append((length, most, reached))
-        step = 1
-        while most > 0:
-            taken = min(step, most)
-            reached |= reached << (taken * length) & every
-            most -= taken
-            step *= 2
+        reached = _reached(reached, length, most, room)
     left = reached.bit_length() - 1
     filling = start
     for length, most, before in reversed(sums):
@@ -173,22 +193,54 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> Packing:
     return [(filling, times) for classes in by_room.values() for filling, times in classes]
 
 
-def completions(counts: dict[int, int], capacity: int, item: int) -> list[Filling]:
-    """Fillings around an item of length ``item``, least waste last.
-
-    One is the fullest of all. The others hold, for each length that fits, an item of that
-    length and then always the longest one that still fits, until none does.
+def fillings_around(item: int, counts: dict[int, int], capacity: int) -> Iterator[Filling]:
+    """All fillings with an item of length ``item``, least waste first."""
+    room = capacity - item
+    # Each length that fits, its items, and the sums reached with it and the lengths before it.
+    sums, reached = [], 1
+    for length in sorted(length for length in counts if length <= room):
+        most = min(counts[length] - (length == item), room // length)
+        reached = _reached(reached, length, most, room)
+        sums.append((length, most, reached))
+    for total in range(reached.bit_length() - 1, -1, -1):
+        if reached >> total & 1:
+            for others in _summing_to(total, sums, len(sums)):
+                yield item, *others
+
+
+def _summing_to(total: int, sums: list[tuple[int, int, int]], upto: int) -> Iterator[Filling]:
+    """Every choice among the first ``upto`` lengths with this sum, long items first."""
+    if not total:
+        yield ()
+        return
+    for at in range(upto - 1, -1, -1):
+        length, most, reached = sums[at]
+        if not reached >> total & 1:
+            return
+        before = sums[at - 1][2] if at else 1
+        for n in range(min(most, total // length), 0, -1):
+            if before >> (total - n * length) & 1:
+                for others in _summing_to(total - n * length, sums, at):
+                    yield (length,) * n + others
+
+
+def dominated(filling: Filling, capacity: int, counts: dict[int, int]) -> bool:
+    """Whether an item left outside fits better than some beside the first one, or than none.
+
+    It does if the bin then is fuller, or as full with fewer items. Swapping the two never
+    costs a bin, so there is no need to try such a filling.
     """
-    left = {length: n - (length == item) for length, n in counts.items()}
-    lengths = sorted(length for length, n in left.items() if n)
-    found = {tuple(sorted(fullest(counts, capacity, (item,)), reverse=True))}
-    for first in lengths[: bisect_left(lengths, capacity - item + 1)]:
-        filling, room, at = [item, first], capacity - item - first, bisect_left(lengths, first)
-        while room and at >= 0:
-            length = lengths[at]
-            n = min(left[length] - (length == first), room // length)
-            filling += [length] * n
-            room -= n * length
-            at = min(at, bisect_left(lengths, room + 1)) - 1 if n or length > room else at - 1
-        found.add(tuple(sorted(filling, reverse=True)))
-    return sorted(found, key=lambda filling: (sum(filling), -len(filling), filling))
+    waste, used = capacity - sum(filling), Counter(filling)
+    # The sums of at most one and of several of the other items.
+    few, several = 1, 0
+    for length in filling[1:]:
+        several |= (several | few & ~1) << length
+        few |= 1 << length
+    for length, n in counts.items():
+        if n > used[length]:
+            least = max(length - waste, 0)
+            # Sums from ``least`` up to the length itself, which one item of that length equals.
+            shorter = (1 << (length - least)) - 1
+            if several >> least & (shorter << 1 | 1) or few >> least & shorter:
+                return True
+    return False

@@ -15,7 +15,7 @@ from area_analytics.llm.tokenize import TextEncoder
 from area_analytics.workspace import checkpointed
 
 #: Pieces of one length that are numbered in one task, about.
-NUMBERED_TOGETHER = 200_000
+NUMBERED_TOGETHER = 20_000
 #: Pieces that a task hands over at once.
 PIECES_TOGETHER = 2_000
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from area_analytics.llm import token_files
+from area_analytics.llm import bin_completion
 from area_analytics.llm.bin_completion import best_fit_decreasing, pack_counts
 from area_analytics.llm.byte_bpe import SPLIT_PATTERN, ByteEncoder, StreamingDecoder, encode_and_decode, read_ranks
 from area_analytics.llm.packing import pack_pieces, token_pieces
@@ -151,6 +152,20 @@ def test_bin_completion_against_all_packings():
     assert worse == 0
 
 
+def test_exhausted_search_finds_the_optimum(monkeypatch):
+    # Without a bound to stop at or another packing to start from, only the search is left.
+    monkeypatch.setattr(bin_completion, "fewest_possible", lambda counts, capacity: 0)
+    monkeypatch.setattr(bin_completion, "fill_evenly", lambda counts, capacity, by_amount: best_fit_decreasing(counts, capacity))
+    rng = random.Random(4)
+    improved = 0
+    for _ in range(150):
+        items = [rng.randint(2, 14) for _ in range(8)]
+        fewest = fewest_bins(items, 20)
+        assert sum(n for _, n in pack_counts(Counter(items), 20, max_nodes=10**6)) == fewest
+        improved += fewest < sum(n for _, n in best_fit_decreasing(Counter(items), 20))
+    assert improved
+
+
 def test_search_improves_on_best_fit():
     counts = Counter([6, 5, 5, 4, 4, 3, 3])  # best fit leaves 10-unit bins at 6+4, 5+5, 4+3+3: already perfect
     assert sum(n for _, n in pack_counts(counts, 10)) == 3
