@@ -110,6 +110,8 @@ def _worded_licenses(documents: DataFrame, given: list[tuple[str, str]]) -> Data
         first, greatest(first - {longest}, 0) AS base, least(first + {TOGETHER}, size(all)) AS end,
         slice(all, greatest(first - {longest}, 0) + 1, {TOGETHER + 2 * longest + WINDOW}) AS s))"""
     parts = texts.select("doc_id", F.explode(F.expr(part)).alias("part")).select("doc_id", "part.*")
+    # A band is a shingle, so where no shingle is a template's, no band can be either.
+    parts = parts.where(f"arrays_overlap(s, array({_longs(sorted({band[1] for band in bands}))}))")
     marks = parts.select("doc_id", "base", "s", F.explode(F.array(F.expr(_text_bands(bands)))).alias("marks")).where("size(marks) > 0")
     near = f"""transform(marks, m -> struct(m.band, m.s, m.at + base - 1 AS place,
         greatest(m.at - {longest}, 1) + base - 1 AS since, slice(s, greatest(m.at - {longest}, 1), {2 * longest}) AS around))"""
@@ -160,7 +162,8 @@ def _text_bands(bands: set[tuple[int, int, int, int]]) -> str:
         marks.append(f"transform({own}, at -> struct(-1 AS band, element_at(s, at) AS s, at))")
     if windowed:
         least = "array_min(transform(w.window, h -> h ^ mask)) ^ mask"
-        starts = f"transform(sequence(first - base + 1, end - base, {STEP}), at -> struct(at, slice(s, at, {WINDOW}) AS window))"
+        every = f"transform(sequence(first - base + 1, end - base, {STEP}), at -> struct(at, slice(s, at, {WINDOW}) AS window))"
+        starts = f"filter({every}, w -> exists(w.window, h -> h IN ({_longs(windowed)})))"
         signature = f"transform(array({_longs(_MASKS)}), (mask, band) -> struct(band, {least} AS s, w.at, w.window))"
         shared = f"filter(flatten(transform({starts}, w -> {signature})), m -> m.s IN ({_longs(windowed)}))"
         place = "cast(m.at + array_position(m.window, m.s) - 1 AS int)"

@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from area_analytics.llm import token_files
-from area_analytics.llm import bin_completion
+from area_analytics.llm import bin_completion, token_files
 from area_analytics.llm.bin_completion import best_fit_decreasing, pack_counts
 from area_analytics.llm.byte_bpe import SPLIT_PATTERN, ByteEncoder, StreamingDecoder, encode_and_decode, read_ranks
 from area_analytics.llm.packing import pack_pieces, token_pieces
