@@ -7,9 +7,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from area_analytics.operators import nearby
 from area_analytics.operators.nearby import nearest, within_distance
 from area_analytics.plans import incidents, ingest
+from area_analytics.workspace import stored
 from tests.conftest import rows_of
 from tests.test_restaurants import scores_by_date
 
@@ -147,3 +150,23 @@ def test_nothing_given(tables):
     assert incidents.trace_complaints(complaints, typed.limit(0)).count() == 0
     assert incidents.complaint_clusters(complaints.limit(0)).count() == 0
     assert incidents.inspection_effect(complaints.limit(0), typed).count() == 0
+
+
+def crowd(n, seed):
+    """``n`` different positions that lie within 100 m of each other."""
+    rng = random.Random(seed)
+    return [(40.7 + i * 1e-7, -73.9 + rng.uniform(-0.0004, 0.0004)) for i in range(n)]
+
+
+def test_crowded_places_are_not_sorted(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, *name)
+
+    monkeypatch.setattr(nearby, "stored", recorded)
+    places = spark.createDataFrame([(i, *position) for i, position in enumerate(crowd(300, 6))], PLACES)
+    found = nearest(places.select(F.col("near_latitude").alias("latitude"), F.col("near_longitude").alias("longitude")), places)
+    assert found.where("distance_m = 0").count() == 300
+    assert not [plan for plan in plans if "SortAggregate" in plan]
