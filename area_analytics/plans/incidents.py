@@ -7,10 +7,12 @@ address, so positions are made distinct before any of them meet.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from area_analytics.functions.geo import has_position
+from area_analytics.functions.geo import cell, has_position, straight_m
 from area_analytics.operators.components import connected_components
 from area_analytics.operators.nearby import nearest, within_distance
 from area_analytics.plans.inspections import HIGH_SCORE_ABOVE
@@ -58,31 +60,37 @@ def clock_seconds(timestamp: str) -> Column:
 def complaint_clusters(complaints: DataFrame, metres: float = LINKED_METRES, hours: int = LINKED_HOURS) -> DataFrame:
     """Groups of complaints linked by nearness in place and time: ``unique_key, cluster_id, complaints``.
 
-    Time is cut into periods as long as the limit, so complaints of one address and period
-    are linked anyway and count as one. Such groups are linked if their positions are near
-    enough and the periods are the same, or follow each other and the last complaint of the
-    one is near enough to the first of the other. An address with very many complaints
-    therefore gives no more links than one with few.
+    Time is cut into periods as long as the limit, and the globe into cells that are nowhere
+    wider than the distance. Complaints of one cell and period are linked anyway and form a
+    group. Two groups are linked if any of their complaints are near enough in place, and
+    the periods are the same, or follow each other and the last complaint at the one address
+    is near enough to the first at the other. Pairs of complaints become links of groups as
+    soon as they meet, so dense places give no more links than they have cells and periods.
     """
     limit = hours * 3600
     placed = complaints.where(has_position() & F.col("created_at").isNotNull())
     placed = placed.select("unique_key", "latitude", "longitude", clock_seconds("created_at").alias("at"))
-    placed = stored(placed.withColumn("period", F.floor(F.col("at") / limit)), "placed-complaints")
-    same = ["latitude", "longitude", "period"]
-    groups = placed.groupBy(same).agg(F.min("unique_key").alias("node"), F.min("at").alias("first"), F.max("at").alias("last"))
-    groups = stored(groups, "complaint-groups")
-    positions = groups.select("latitude", "longitude").distinct()
-    near = within_distance(positions, positions.toDF("near_latitude", "near_longitude"), metres).drop("distance_m")
-    later = groups.select(
-        F.col("latitude").alias("near_latitude"), F.col("longitude").alias("near_longitude"),
-        F.explode(F.array("period", F.col("period") - 1)).alias("period"),
-        F.col("node").alias("other"), F.col("period").alias("other_period"), F.col("first").alias("other_first"),
+    # The longest way through a cube is the square root of 3 times its width.
+    own_cell = cell("latitude", "longitude", straight_m(metres) * 0.999 / math.sqrt(3))
+    placed = placed.select("*", F.floor(F.col("at") / limit).alias("period"), own_cell.alias("cell"))
+    placed = stored(placed.select("unique_key", "latitude", "longitude", "at", "period", "cell.*"), "placed-complaints")
+    group = ["x", "y", "z", "period"]
+    groups = stored(placed.groupBy(group).agg(F.min("unique_key").alias("node")), "complaint-groups")
+    addresses = placed.groupBy("latitude", "longitude", *group).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    addresses = stored(addresses.join(groups, group).select("latitude", "longitude", "period", "first", "last", "node"), "complaint-addresses")
+    later = addresses.select(
+        F.explode(F.array("period", F.col("period") - 1)).alias("meeting"), F.col("period").alias("other_period"),
+        "latitude", "longitude", F.col("node").alias("other"), F.col("first").alias("other_first"),
     )
-    pairs = groups.join(near, ["latitude", "longitude"]).join(later, ["near_latitude", "near_longitude", "period"])
-    linked = (F.col("period") == F.col("other_period")) | (F.col("other_first") - F.col("last") <= limit)
-    links = pairs.where(linked & (F.col("node") != F.col("other"))).select(F.col("node").alias("a"), F.col("other").alias("b"))
-    clusters = groups.join(connected_components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("cluster_id"))
-    member = stored(placed.join(clusters, same).select("unique_key", "cluster_id"), "complaint-clusters")
+    earlier = addresses.select(
+        F.col("period").alias("meeting"), F.col("latitude").alias("near_latitude"), F.col("longitude").alias("near_longitude"), "node", "last"
+    )
+    # Groups of one period meet in both orders, and one of them is enough.
+    linked = F.when(F.col("meeting") == F.col("other_period"), F.col("node") < F.col("other")).otherwise(F.col("other_first") - F.col("last") <= limit)
+    pairs = within_distance(later, earlier, metres, on=("meeting",)).where(linked)
+    links = pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+    clusters = groups.join(connected_components(links), "node", "left").select(*group, F.coalesce("component", "node").alias("cluster_id"))
+    member = stored(placed.join(clusters, group).select("unique_key", "cluster_id"), "complaint-clusters")
     return member.join(member.groupBy("cluster_id").agg(F.count("*").alias("complaints")), "cluster_id").select("unique_key", "cluster_id", "complaints")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from area_analytics.operators import nearby
+from area_analytics.operators.components import connected_components
 from area_analytics.operators.nearby import nearest, within_distance
 from area_analytics.plans import incidents, ingest
 from area_analytics.workspace import stored
@@ -158,6 +159,20 @@ def crowd(n, seed):
     return [(40.7 + i * 1e-7, -73.9 + rng.uniform(-0.0004, 0.0004)) for i in range(n)]
 
 
+def test_crowded_complaints_give_few_links(spark, monkeypatch):
+    counted = []
+
+    def components(links):
+        counted.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(incidents, "connected_components", components)
+    rows = [(key, dt.datetime(2021, 3, 1 + 2 * (key % 2), 12), None, *position) for key, position in enumerate(crowd(300, 5))]
+    clusters = incidents.complaint_clusters(spark.createDataFrame(rows, COMPLAINTS)).collect()
+    assert rows_of(clusters) == rows_of([(key, 0, 300) for key in range(300)])
+    assert counted[0] < 100
+
+
 def test_crowded_places_are_not_sorted(spark, monkeypatch):
     plans = []
 
