@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from area_analytics.functions.geo import cell, has_position, straight_m
+from area_analytics.functions.geo import cell, has_position, in_space, is_near, straight_m
 from area_analytics.operators.components import connected_components
 from area_analytics.operators.nearby import nearest, within_distance
 from area_analytics.plans.inspections import HIGH_SCORE_ABOVE
@@ -98,26 +98,37 @@ def inspection_effect(complaints: DataFrame, typed: DataFrame, metres: float = N
     """Complaints near a restaurant, week by week around its inspections, for high and other scores.
 
     Complaints are counted per address and day first. Only inspections whose weeks all lie
-    between the first and the last complaint count.
+    between the first and the last complaint count. Inspections and complaints meet by
+    place and by periods as long as those weeks, and are counted as soon as they meet.
     """
     dated = complaints.where(has_position() & F.col("created_at").isNotNull())
     daily = dated.groupBy("latitude", "longitude", F.to_date("created_at").alias("day")).agg(F.count("*").alias("n"))
     daily = stored(daily, "daily-complaints")
-    places = stored(restaurant_positions(typed), "restaurant-positions")
-    near = within_distance(daily.select("latitude", "longitude").distinct(), places, metres)
-    near = near.select("restaurant_id", "latitude", "longitude").distinct()
-    around = near.join(daily, ["latitude", "longitude"]).groupBy("restaurant_id", "day").agg(F.sum("n").alias("n"))
+    position = F.struct(F.col("near_latitude").alias("latitude"), F.col("near_longitude").alias("longitude"))
+    places = restaurant_positions(typed).groupBy("restaurant_id").agg(F.collect_list(position).alias("positions"))
     span = daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    inspections = scored_inspections(typed).join(places.select("restaurant_id").distinct(), "restaurant_id", "left_semi")
     whole = F.expr(f"date_add(inspection_date, {7 * FIRST_WEEK}) >= first_day AND date_add(inspection_date, {7 * LAST_WEEK + 6}) <= last_day")
     # One row with the first and last day goes to every task.
-    inspections = inspections.join(F.broadcast(span), whole).select(
-        "restaurant_id", "inspection_date", (F.col("score") > HIGH_SCORE_ABOVE).cast("int").alias("high_score")
-    )
+    inspections = scored_inspections(typed).join(places, "restaurant_id").join(F.broadcast(span), whole)
+    inspections = inspections.select("inspection_date", (F.col("score") > HIGH_SCORE_ABOVE).cast("int").alias("high_score"), "positions")
     inspections = stored(inspections, "whole-inspections")
-    weeks = F.floor(F.datediff("day", "inspection_date") / 7).cast("int")
-    counted = inspections.join(around, "restaurant_id").withColumn("week", weeks).where(F.col("week").between(FIRST_WEEK, LAST_WEEK))
-    counted = counted.groupBy("high_score", "week").agg(F.sum("n").alias("complaints"))
+
+    def period(day: str, later: int = 0) -> Column:
+        return F.floor((F.unix_date(day) + later) / (7 * (LAST_WEEK + 1 - FIRST_WEEK)))
+
+    held = inspections.select("inspection_date", "high_score", "positions", F.posexplode("positions").alias("place", "position"))
+    held = held.select(
+        "inspection_date", "high_score", "position.*", F.when(F.col("place") > 0, F.slice("positions", 1, F.col("place"))).alias("counted_at"),
+        F.explode(F.sequence(period("inspection_date", 7 * FIRST_WEEK), period("inspection_date", 7 * LAST_WEEK + 6))).alias("period"),
+    )
+    days = daily.select(F.col("latitude").alias("near_latitude"), F.col("longitude").alias("near_longitude"), "day", "n", period("day").alias("period"))
+    week = F.floor(F.datediff("day", "inspection_date") / 7).cast("int")
+    # A restaurant may have several positions, and a complaint near two of them counts once.
+    complaint = in_space("near_latitude", "near_longitude")
+    again = F.exists("counted_at", lambda at: is_near(in_space(at["latitude"], at["longitude"]), complaint, metres))
+    counted = within_distance(held, days, metres, on=("period",)).where(week.between(FIRST_WEEK, LAST_WEEK))
+    counted = counted.where(F.col("counted_at").isNull() | ~again)
+    counted = counted.groupBy("high_score", week.alias("week")).agg(F.sum("n").alias("complaints"))
     every = inspections.groupBy("high_score").agg(F.count("*").alias("inspections"))
     every = every.select("*", F.explode(F.sequence(F.lit(FIRST_WEEK), F.lit(LAST_WEEK))).alias("week"))
     return every.join(counted, ["high_score", "week"], "left").select(

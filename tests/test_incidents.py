@@ -185,3 +185,27 @@ def test_crowded_places_are_not_sorted(spark, monkeypatch):
     found = nearest(places.select(F.col("near_latitude").alias("latitude"), F.col("near_longitude").alias("longitude")), places)
     assert found.where("distance_m = 0").count() == 300
     assert not [plan for plan in plans if "SortAggregate" in plan]
+
+
+def most_rows_shuffled(node):
+    """The rows written by the largest shuffle of an executed plan."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows_shuffled(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows_shuffled(node.plan())
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    return max([written.get().value() if written.isDefined() else 0, *map(most_rows_shuffled, children)])
+
+
+def test_crowded_complaints_are_counted_as_they_meet(spark):
+    start = dt.datetime(2021, 1, 1)
+    rows = [(key, start + dt.timedelta(days=key), None, *position) for key, position in enumerate(crowd(400, 7))]
+    # Each restaurant has two positions, near the same complaints.
+    held = [
+        (i, i // 2, None, None, None, None, dt.date(2021, 7, 1), None, None, 20, None, None, *position) for i, position in enumerate(crowd(200, 8))
+    ]
+    effect = incidents.inspection_effect(spark.createDataFrame(rows, COMPLAINTS), spark.createDataFrame(held, ingest.INSPECTION_SCHEMA))
+    assert rows_of(effect.collect()) == rows_of([(1, week, 100, 700, 7.0) for week in range(-13, 13)])
+    assert most_rows_shuffled(effect._jdf.queryExecution().executedPlan()) < 10_000
