@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from area_analytics.operators.components import connected_components
@@ -37,6 +37,8 @@ DENSE_SIGNATURE = 2_000
 ROWS_TOGETHER, PAIRS_TOGETHER, BYTES_TOGETHER = 50_000, 500_000, 1 << 25
 #: Bits of the widest sketch; larger sets are told apart less well before the comparison.
 WIDEST_SKETCH = 4096
+#: Rows, of 64 bits each, in the largest filter that picks texts before they are shuffled.
+FILTER_ROWS = 1 << 18
 #: Texts whose shingles the comparison keeps at hand.
 TEXTS_AT_HAND = 64
 _BAND_GROWTH = 1.6
@@ -89,20 +91,22 @@ def similar_sets(sets: DataFrame, first: DataFrame, texts: DataFrame, shingle_wo
     links = None
     signed, subsets = sets.select(F.explode("signatures").alias("signature"), "node"), None
     for level in range(1, LARGEST_SUBSET + 1):
-        shared = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-        shared = stored(shared.where("pivot != last").drop("last"))
-        met = stored(signed.join(shared, "signature").distinct())
-        pairs = met.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        found = _compared(pairs, first, texts, shingle_words, percent)
-        links = found if links is None else links.unionByName(found)
+        # A window shuffles the signatures, by far the most rows here, only once.
+        same = Window.partitionBy("signature")
+        met = signed.withColumns({"pivot": F.min("node").over(same), "last": F.max("node").over(same)})
+        met = stored(met.where("pivot != last").select("signature", "node", "pivot").distinct())
         sketches = sets.select("node", "size", "sketch").join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
         sketches = stored(sketches)
+        pairs = met.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+        found = _compared(_plausible(pairs, sketches, percent), first, texts, shingle_words, percent)
+        links = found if links is None else links.unionByName(found)
         met, crowded = met.drop("pivot"), None
         for nearest in (True, True, False):
             groups = connected_components(links)
             apart = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
             mixed = apart.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("sets"))
-            apart = stored(apart.join(mixed.where("least != most").select("signature", "sets"), "signature"))
+            # Two sets alone under a signature have been compared already.
+            apart = stored(apart.join(mixed.where("least != most AND sets > 2").select("signature", "sets"), "signature"))
             if apart.isEmpty():
                 return links
             met = apart.drop("component", "sets")
@@ -130,6 +134,25 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sizes and sketches allow similarity."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.arange(batch.num_rows)
+            both = Sketches(batch.column("sketch_a").to_pylist() + batch.column("sketch_b").to_pylist())
+            differ = both.differences(rows, rows + batch.num_rows)
+            kept = (100 + percent) * differ <= (100 - percent) * batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    sizes = sketches.select("node", "size")
+    pairs = pairs.distinct().join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    pairs = stored(pairs.where(_alike(F.col("size_a"), F.col("size_b"), percent)).select("a", "b", F.expr("size_a + size_b").alias("sizes")))
+    known = sketches.select("node", "sketch")
+    both = pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b")
+    return both.mapInArrow(keep, "a bigint, b bigint")
+
+
 def _meetings(percent: int, nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Finds pairs under one signature that aren't connected yet and whose sketches allow
     similarity: all of them, or for each set only the one with the nearest sketch."""
@@ -205,13 +228,10 @@ class Sketches:
 
 def _compared(pairs: DataFrame, first: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets are similar, compared shingle by shingle."""
-    sizes = first.select("node", "size")
-    pairs = pairs.distinct().join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    pairs = stored(pairs.where(_alike(F.col("size_a"), F.col("size_b"), percent)).select("a", "b"))
+    pairs = stored(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(first.join(wanted, "node", "left_semi").select("node", "text_id"))
-    found = texts.select("text", F.xxhash64("text").alias("text_id")).join(wanted, "text_id")
-    found = stored(found.dropDuplicates(["node"]).select("node", "text"))
+    found = stored(_few_texts(texts, wanted).join(wanted, "text_id").select("node", "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = lru_cache(TEXTS_AT_HAND)(lambda text: distinct_shingles(text, shingle_words))
@@ -230,6 +250,19 @@ def _compared(pairs: DataFrame, first: DataFrame, texts: DataFrame, shingle_word
     return stored(both.mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _few_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text_id, text`` once for each ``text_id`` of ``wanted``, and for few others.
+
+    Texts are large, so they are picked where they are read: by one bit for each wanted
+    text, in a table of ``FILTER_ROWS`` rows at most, which is small enough for every task.
+    """
+    row, bit = F.col("text_id").bitwiseAND(F.lit(FILTER_ROWS - 1)), F.expr("shiftleft(1L, cast(shiftrightunsigned(text_id, 58) AS int))")
+    bits = wanted.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    texts = texts.select("text", F.xxhash64("text").alias("text_id")).withColumn("row", row)
+    picked = texts.join(F.broadcast(bits), "row").where(F.col("bits").bitwiseAND(bit) != 0)
+    return picked.select("text_id", "text").dropDuplicates(["text_id"])
+
+
 def distinct_shingles(text: str | None, shingle_words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``shingle_words`` words."""
     words = (text or "").encode("utf-8", "replace").lower().split()

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from area_analytics.llm import jaccard_join
 from area_analytics.llm.jaccard_join import SizeBands, signatures, similar_documents
@@ -68,6 +69,32 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, words, percent, dense):
     assert sorted(map(tuple, found.collect()), key=str) == brute_force(rows, words, percent)
 
 
+def test_only_texts_to_compare_are_shuffled(spark, monkeypatch):
+    """Sets that have just a passage in common share signatures, but are told apart without their texts."""
+    moved = []
+
+    def few_texts(texts, wanted, pick=jaccard_join._few_texts):
+        moved.append(sorted(row.text for row in pick(texts, wanted).collect()))
+        return pick(texts, wanted)
+
+    monkeypatch.setattr(jaccard_join, "_few_texts", few_texts)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"w{i}-{j}" for j in range(60)) for i in range(200)]
+    alike = [texts[7], texts[7] + " more"]
+    rows = list(enumerate([*texts, alike[1], *texts[:20]]))
+    found = {row.doc_id: row.component_id for row in similar_documents(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()}
+    assert found == {i: 7 if i == 200 else i if i < 200 else i - 201 for i in range(221)}
+    assert moved[0] == alike
+
+
+def test_picked_texts_come_once(spark):
+    texts = spark.range(6000).select(F.concat(F.lit("text "), F.col("id") % 3000).alias("text"))
+    wanted = texts.where("text LIKE '%77'").select(F.xxhash64("text").alias("text_id")).distinct()
+    picked = [row.text for row in jaccard_join._few_texts(texts, wanted).collect()]
+    assert len(picked) == len(set(picked)) < 60
+    assert {f"text {i}" for i in range(77, 3000, 100)} <= set(picked)
+
+
 def test_odd_documents(documents):
     rows = [(row.doc_id, row.text) for row in documents.collect()]
     found = similar_documents(documents, 4, 85)
