@@ -103,6 +103,8 @@ def similar_sets(sets: DataFrame, first: DataFrame, texts: DataFrame, shingle_wo
         met, crowded = met.drop("pivot"), None
         for nearest in (True, True, False):
             groups = connected_components(links)
+            # These connect the same sets, and leave less to do when more links are added.
+            links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             apart = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
             mixed = apart.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("sets"))
             # Two sets alone under a signature have been compared already.

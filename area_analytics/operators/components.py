@@ -18,9 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the table of links never grows. Each round is stored in the shared folder.
     """
     links = stored(_ordered(links.select(F.col("a").alias("high"), F.col("b").alias("low"))))
-    seen = None
-    while (now := _digest(links)) != seen:
-        seen = now
+    while not _are_stars(links):
         links = _tie_smaller(_tie_larger(links))
     nodes = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return nodes.unionByName(links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
@@ -30,8 +28,13 @@ def _ordered(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).where("high > low").distinct()
 
 
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones, so that no round would change a link."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger"))
+    )
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller > 1 OR smaller = 1 AND larger = 1").isEmpty()
 
 
 def _tie_larger(links: DataFrame) -> DataFrame:
